@@ -40,15 +40,19 @@ REJECT_REASONS = ("invalid", "not_object", "duplicate_key", "collision")
 
 
 def _kind_of(v: Column) -> Column:
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull() | (s == "VOID"), F.lit("null"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("number"))
-    )
+    def kind(s: Column) -> Column:
+        return (
+            F.when(s.isNull() | (s == "VOID"), F.lit("null"))
+            .when(s == "STRING", F.lit("string"))
+            .when(s == "BOOLEAN", F.lit("boolean"))
+            .when(s.startswith("OBJECT"), F.lit("object"))
+            .when(s.startswith("ARRAY"), F.lit("array"))
+            .otherwise(F.lit("number"))
+        )
+
+    # only the head of the type name matters; bind it once instead of once per branch
+    head = F.substring(F.schema_of_variant(v), 1, 7)
+    return F.element_at(F.transform(F.array(head), kind), 1)
 
 
 def _node(path: Column, kind: Column, text: Column, in_array: bool) -> Column:

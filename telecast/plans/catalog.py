@@ -143,15 +143,31 @@ def _cells_map(leaves: Column) -> Column:
     return F.map_from_entries(F.transform(leaves, lambda x: F.struct(x["path"], report_cell(x))))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    A lambda re-evaluates every outside expression it mentions for each
+    element, and the optimizer may inline a column's expression into a
+    lambda; binding the value to a lambda variable keeps it computed once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def with_cells(df: DataFrame) -> DataFrame:
+    """Add ``_cells``, the record's path -> report cell map."""
+    return df.withColumn("_cells", _cells_map(F.col("_leaves")))
+
+
 def catalog_wide_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid record widened to all kept columns ('' where it has no leaf)."""
     valid = checked_table(spark, data_dir).filter(F.col("reason").isNull())
     columns = column_catalog(column_profile(explode_leaves(valid))).select("columns").scalar()
     # the scalar subquery becomes a column first: subqueries cannot sit inside lambdas
-    valid = valid.withColumn("_cols", columns)
-    cells = _cells_map(F.col("_leaves"))
+    valid = with_cells(valid.withColumn("_cols", columns))
     paths = F.transform("_cols", lambda c: c["path"])
-    values = F.transform("_cols", lambda c: F.coalesce(F.element_at(cells, c["path"]), F.lit("")))
+    values = _let(
+        F.col("_cells"), lambda m: F.transform("_cols", lambda c: F.coalesce(F.element_at(m, c["path"]), F.lit("")))
+    )
     return valid.select("doc_id", F.map_from_arrays(paths, values).alias("cells"))
 
 
@@ -162,17 +178,12 @@ def catalog_name_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("doc_id", "row_no", "sort_name")
 
 
-def _record_line(columns: Column, leaves: Column) -> Column:
-    cells = _cells_map(leaves)
-    padded = F.transform(
-        columns,
-        lambda c: F.rpad(
-            F.coalesce(F.element_at(cells, c["path"]), F.lit("")),
-            c["width"],
-            " ",
-        ),
-    )
-    return F.array_join(padded, "\t")
+def _record_line(columns: Column, cells: Column) -> Column:
+    def line(m: Column) -> Column:
+        padded = F.transform(columns, lambda c: F.rpad(F.coalesce(F.element_at(m, c["path"]), F.lit("")), c["width"], " "))
+        return F.array_join(padded, "\t")
+
+    return _let(cells, line)
 
 
 def _header_line(columns: Column) -> Column:
@@ -183,8 +194,8 @@ def aligned_report(valid: DataFrame) -> DataFrame:
     """(row_no, line) for the whole catalog: header at 0, records by name then doc_id."""
     columns = column_catalog(column_profile(explode_leaves(valid))).select("columns").scalar()
     # the scalar subquery becomes a column first: subqueries cannot sit inside lambdas
-    records = valid.withColumn("_cols", columns).select(
-        "doc_id", name_cell(F.col("_leaves")).alias("sort_name"), _record_line(F.col("_cols"), F.col("_leaves")).alias("line")
+    records = with_cells(valid.withColumn("_cols", columns)).select(
+        "doc_id", name_cell(F.col("_leaves")).alias("sort_name"), _record_line(F.col("_cols"), F.col("_cells")).alias("line")
     )
     body = number_rows(records, [F.col("sort_name"), F.col("doc_id")], start=1).select("row_no", "line")
     head = valid.sparkSession.range(1).withColumn("_cols", columns).select(
@@ -227,11 +238,11 @@ def catalog_reports_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(rejected_docs(checked), work_path(spark, "catalog_quarantine"))
     valid = checked.filter(F.col("reason").isNull())
     catalogs = column_catalog(column_profile(explode_leaves(valid, keys=("file", "doc_id")), keys=("file",)), keys=("file",))
-    records = valid.join(catalogs, "file").select(
+    records = with_cells(valid.join(catalogs, "file")).select(
         "file",
         "doc_id",
         name_cell(F.col("_leaves")).alias("sort_name"),
-        _record_line(F.col("columns"), F.col("_leaves")).alias("line"),
+        _record_line(F.col("columns"), F.col("_cells")).alias("line"),
     )
     body = number_rows(records, [F.col("file"), F.col("sort_name"), F.col("doc_id")], partition_by=["file"], start=1)
     heads = catalogs.select("file", F.lit(0).cast("long").alias("row_no"), _header_line(F.col("columns")).alias("line"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from telecast.functions.text import html_row, strip_and_split
 from telecast.operators.ordering import row_at, stride_sample
 from telecast.session import read_table, work_path
+from telecast.sinks.files import write_parquet
 
 PAGE_HEAD = '<html>\n<head>\n<title>TSV to HTML</title>\n</head>\n<body>\n<table border="1">\n'
 PAGE_TAIL = "</table>\n</body>\n</html>"
@@ -90,12 +91,13 @@ def html_pages(lines: DataFrame, per_page: int = LINES_PER_PAGE) -> DataFrame:
 
 
 def report_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every report file in full as HTML fragments, one per page of fifty lines."""
-    pages = html_pages(report_lines(spark, data_dir))
-    pages.select("file", "page", F.col("html").alias("value")).write.partitionBy("file", "page").text(
-        work_path(spark, "report_html_pages")
-    )
-    return pages
+    """Export every report file in full as HTML fragments, one per page of fifty lines.
+
+    The fragments are written as a table with one row per (file, page) rather
+    than one small file per page, which would flood the file system at scale.
+    """
+    path = write_parquet(html_pages(report_lines(spark, data_dir)), work_path(spark, "report_html_pages"))
+    return spark.read.parquet(path)
 
 
 REPORT_HTML_PAGES_SQL = f"""
