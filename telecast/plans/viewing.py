@@ -170,12 +170,15 @@ def top_program(views: DataFrame, lo: int = EVENING[0], hi: int = EVENING[1]) ->
 
     Step 1 counts band views per program; step 2 picks the single winner
     (ties to the greatest code); step 3 rescans all views of the winner with a
-    semi-join against the one-row winner, broadcast because it is one row.
+    semi-join against the one-row winner (broadcast: it is one row) and
+    counts its band and total views in that one pass.
     """
-    winner = top_by_count(band_views(views, lo, hi), "band_views", "prog_code")
-    rescan = views.join(F.broadcast(winner.select("prog_code")), "prog_code", "left_semi")
-    totals = rescan.groupBy("prog_code").agg(F.count(F.lit(1)).alias("total_views"))
-    return winner.join(totals, "prog_code").select("prog_code", "band_views", "total_views")
+    winner = top_by_count(band_views(views, lo, hi), "band_views", "prog_code").select("prog_code")
+    rescan = views.join(F.broadcast(winner), "prog_code", "left_semi")
+    return rescan.groupBy("prog_code").agg(
+        F.count_if(F.coalesce(_band(lo, hi), F.lit(False))).alias("band_views"),
+        F.count(F.lit(1)).alias("total_views"),
+    )
 
 
 def top_program_views(spark: SparkSession, data_dir: str, lo: int = EVENING[0], hi: int = EVENING[1]) -> DataFrame:
