@@ -130,6 +130,18 @@ def column_catalog(profile: DataFrame, keys=()) -> DataFrame:
     return cat.select(*keys, cols.alias("columns"))
 
 
+def catalog_path_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kept report column: how many valid records have a leaf there, and that share.
+
+    Tells which columns of the aligned report are mostly empty padding.
+    """
+    valid = checked_table(spark, data_dir).filter(F.col("reason").isNull())
+    records = valid.agg(F.count(F.lit(1))).scalar()
+    kept = column_profile(explode_leaves(valid)).filter(F.col("truthy")).select("path")
+    per_path = explode_leaves(valid).groupBy("path").agg(F.count(F.lit(1)).alias("records"))
+    return per_path.join(kept, "path", "left_semi").withColumn("fill_rate", F.col("records").cast("double") / records)
+
+
 def catalog_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept report columns in report order: name first, then code-point order."""
     cat = column_catalog(catalog_column_profile(spark, data_dir))

@@ -351,3 +351,35 @@ def event_time_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_TIME_MEAN_SQL = """
 SELECT COUNT(event_time)::BIGINT AS n, AVG(event_time)::DOUBLE AS mean FROM view_events
 """
+
+
+# ---------------------------------------------------------------- reach and device mix
+
+
+def program_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct known viewers per program and day of event_ts, the daily form of the viewer count."""
+    df = _known(view_events(spark, data_dir)).filter(F.col("viewer_id").isNotNull())
+    return df.groupBy(F.to_date("event_ts").alias("day"), "prog_code").agg(F.count_distinct("viewer_id").alias("viewers"))
+
+
+PROGRAM_DAILY_REACH_SQL = """
+SELECT CAST(event_ts AS DATE) AS day, prog_code, COUNT(DISTINCT viewer_id)::BIGINT AS viewers FROM view_events
+WHERE prog_code IS NOT NULL AND viewer_id IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def device_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device (null its own group): all views, evening-band views and the band's share."""
+    df = view_events(spark, data_dir)
+    agg = df.groupBy("device").agg(
+        F.count(F.lit(1)).alias("views"), F.count_if(F.coalesce(_band(*EVENING), F.lit(False))).alias("band_views")
+    )
+    return agg.withColumn("share", F.col("band_views").cast("double") / F.col("views"))
+
+
+DEVICE_BAND_SHARE_SQL = """
+SELECT device, COUNT(*)::BIGINT AS views,
+       COUNT(*) FILTER (WHERE event_time BETWEEN 200000 AND 230000)::BIGINT AS band_views,
+       (COUNT(*) FILTER (WHERE event_time BETWEEN 200000 AND 230000))::DOUBLE / COUNT(*) AS share
+FROM view_events GROUP BY device
+"""

@@ -148,3 +148,18 @@ def test_duplicate_docs(spark, tmp_path):
     docs.write.mode("errorifexists").parquet(os.path.join(path, "catalog_docs.parquet"))
     got = sorted(tuple(r) for r in catalog.catalog_duplicate_docs(spark, path).collect())
     assert got == [(1, 3), (4, 2)]
+
+
+def test_path_fill_rate(spark):
+    data_dir = dataset("sf0.001")
+    df = spark.read.parquet(os.path.join(data_dir, "catalog_docs.parquet"))
+    docs = [(r.doc_id, r.doc) for r in df.collect()]
+    kept, _, order, _ = oracle.report(docs)
+    counts = {}
+    for _, text in docs:
+        reason, lv = oracle.classify(text)
+        if reason is None:
+            for p, *_ in lv:
+                counts[p] = counts.get(p, 0) + 1
+    got = {r.path: (r.records, round(r.fill_rate, 9)) for r in catalog.catalog_path_fill_rate(spark, data_dir).collect()}
+    assert got == {p: (counts[p], round(counts[p] / len(order), 9)) for p, _ in kept}
