@@ -55,8 +55,8 @@ def ingest_stream(
     """Classify landing schedule lines per micro-batch and commit typed rows and rejects."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_schedule_lines(batch.select("file", "line_no", "value"), fail_fast=fail_fast)
-        commit_batch(classified.filter(F.col("outcome") != "header"), sink, batch_id, partition_by=["outcome"])
+        classified = classify_schedule_lines(batch.select("file", "line_no", "value"), fail_fast=fail_fast, include_headers=False)
+        commit_batch(classified, sink, batch_id, partition_by=["outcome"])
 
     run_until_caught_up(file_stream(spark, landing, LINE_SCHEMA, files_per_batch), checkpoint, on_batch)
 
