@@ -165,7 +165,8 @@ def scan_json_array(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     ok = F.col("_t").isNotNull()
     files = checked.select("file", ok.alias("_ok"), "_t", "_k", "_py")
     rejected = files.filter(~F.col("_ok")).select("file", F.lit("not_one_json_array").alias("reason"))
-    good = files.filter(F.col("_ok")).select("file", F.posexplode("_t").alias("pos", "doc"), "_k", "_py")
+    # an outer generator and a null check after it: a filter on _ok would be pushed down and parse twice
+    good = files.select("file", F.posexplode_outer("_t").alias("pos", "doc"), "_k", "_py").filter(F.col("pos").isNotNull())
     members = F.when(
         F.col("_k").isNotNull(),
         F.when(F.try_element_at("_k", F.col("pos") + 1), F.array_sort(F.json_object_keys("doc"))),
