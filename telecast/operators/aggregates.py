@@ -34,6 +34,20 @@ def top_by_count(counts: DataFrame, count: str, key: str) -> DataFrame:
     return counts.orderBy(F.col(count).desc(), F.col(key).desc()).limit(1)
 
 
+def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
+    """One row: the number of rows (0 on empty input)."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def rows_of_top_key(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose key equals the key of ``top``, a frame of at most one row.
+
+    ``top`` comes from ``top_by_count`` (a limit of one row), so broadcasting
+    it is safe at any data size; the semi-join keeps ``df``'s rows unchanged.
+    """
+    return df.join(F.broadcast(top.select(key).limit(1)), key, "left_semi")
+
+
 def top_per_group(counts: DataFrame, group: str | Sequence[str], count: str, key: str, extra: Sequence[str] = ()) -> DataFrame:
     """Per group, the row with the greatest count, ties to the greatest key.
 

@@ -19,15 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telecast.operators.nested import name_cell, report_cell, rows_where, truthy, with_validity
+from telecast.operators.columns import column_catalog, column_profile, discover_paths, drop_empty_columns
+from telecast.operators.nested import name_cell, report_cell, rows_where, with_validity
 from telecast.operators.ordering import number_rows
 from telecast.operators.partitioning import spread_for_cpu
 from telecast.plans.reports import html_preview
 from telecast.session import checkpoint_root, read_table, work_path
-from telecast.sinks.files import write_parquet, write_single_text_file
+from telecast.sinks.files import write_aligned_tsv, write_parquet
 
-PAD = 5
-FIRST_COLUMN = "name"
 LEAF_COLUMNS = ["doc_id", "path", "kind", "text", "in_array"]
 
 
@@ -84,8 +83,7 @@ def catalog_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leaf path and the number of valid documents carrying it."""
-    leaves = explode_leaves(valid_docs(catalog_docs(spark, data_dir)))
-    return leaves.groupBy("path").agg(F.count(F.lit(1)).alias("records"))
+    return discover_paths(explode_leaves(valid_docs(catalog_docs(spark, data_dir))))
 
 
 def catalog_kind_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,15 +96,6 @@ def catalog_kind_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- column profile and order
 
 
-def column_profile(leaves: DataFrame, keys=()) -> DataFrame:
-    """(keys..., path, truthy, width) over exploded leaves."""
-    leaf = F.struct("kind", "text", "in_array")
-    return leaves.groupBy(*keys, "path").agg(
-        F.bool_or(truthy(leaf)).alias("truthy"),
-        (F.greatest(F.max(F.length("path")), F.max(F.length(report_cell(leaf)))) + F.lit(PAD)).cast("int").alias("width"),
-    )
-
-
 def catalog_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per path: whether any cell is truthy, and the report width of the column."""
     return column_profile(explode_leaves(valid_docs(catalog_docs(spark, data_dir))))
@@ -117,19 +106,6 @@ def catalog_empty_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_column_profile(spark, data_dir).filter(~F.col("truthy")).select("path")
 
 
-def _order_key(path: Column) -> Column:
-    return F.struct((path != F.lit(FIRST_COLUMN)).alias("not_first"), path.alias("path"))
-
-
-def column_catalog(profile: DataFrame, keys=()) -> DataFrame:
-    """(keys..., columns): the kept columns in report order as an array of (position, path, width)."""
-    kept = profile.filter(F.col("truthy"))
-    ordered = F.array_sort(F.collect_list(F.struct(_order_key(F.col("path")).alias("k"), "path", "width")))
-    cat = kept.groupBy(*keys).agg(ordered.alias("_cols"))
-    cols = F.transform("_cols", lambda c, i: F.struct(i.alias("position"), c["path"].alias("path"), c["width"].alias("width")))
-    return cat.select(*keys, cols.alias("columns"))
-
-
 def catalog_path_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kept report column: how many valid records have a leaf there, and that share.
 
@@ -137,9 +113,8 @@ def catalog_path_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     valid = checked_table(spark, data_dir).filter(F.col("reason").isNull())
     records = valid.agg(F.count(F.lit(1))).scalar()
-    kept = column_profile(explode_leaves(valid)).filter(F.col("truthy")).select("path")
-    per_path = explode_leaves(valid).groupBy("path").agg(F.count(F.lit(1)).alias("records"))
-    return per_path.join(kept, "path", "left_semi").withColumn("fill_rate", F.col("records").cast("double") / records)
+    kept = discover_paths(drop_empty_columns(explode_leaves(valid)))
+    return kept.withColumn("fill_rate", F.col("records").cast("double") / records)
 
 
 def catalog_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +200,7 @@ def catalog_aligned_report(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = checked_table(spark, data_dir)
     write_parquet(rejected_docs(checked), work_path(spark, "catalog_quarantine"))
     report = aligned_report(checked.filter(F.col("reason").isNull()))
-    write_single_text_file(report, work_path(spark, "catalog_aligned_report"), order="row_no")
+    write_aligned_tsv(report, work_path(spark, "catalog_aligned_report"))
     return report
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from telecast.functions.text import html_row, strip_and_split
 from telecast.operators.ordering import row_at, stride_sample
 from telecast.session import read_table, work_path
-from telecast.sinks.files import write_parquet
+from telecast.sinks.files import write_html_pages
 
 PAGE_HEAD = '<html>\n<head>\n<title>TSV to HTML</title>\n</head>\n<body>\n<table border="1">\n'
 PAGE_TAIL = "</table>\n</body>\n</html>"
@@ -96,7 +96,7 @@ def report_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     The fragments are written as a table with one row per (file, page) rather
     than one small file per page, which would flood the file system at scale.
     """
-    path = write_parquet(html_pages(report_lines(spark, data_dir)), work_path(spark, "report_html_pages"))
+    path = write_html_pages(html_pages(report_lines(spark, data_dir)), work_path(spark, "report_html_pages"))
     return spark.read.parquet(path)
 
 

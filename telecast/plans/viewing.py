@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from telecast.functions.text import json_string
 from telecast.functions.timeofday import hour_of, in_closed, valid_hhmmss
-from telecast.operators.aggregates import column_mean, first_received, top_by_count, top_per_group
+from telecast.operators.aggregates import column_mean, first_received, rows_of_top_key, top_by_count, top_per_group
 from telecast.operators.filters import EVENING
 from telecast.session import read_table, work_path
 from telecast.sinks.files import read_back_parquet, write_parquet, write_text_lines
@@ -173,8 +173,8 @@ def top_program(views: DataFrame, lo: int = EVENING[0], hi: int = EVENING[1]) ->
     semi-join against the one-row winner (broadcast: it is one row) and
     counts its band and total views in that one pass.
     """
-    winner = top_by_count(band_views(views, lo, hi), "band_views", "prog_code").select("prog_code")
-    rescan = views.join(F.broadcast(winner), "prog_code", "left_semi")
+    winner = top_by_count(band_views(views, lo, hi), "band_views", "prog_code")
+    rescan = rows_of_top_key(views, winner, "prog_code")
     return rescan.groupBy("prog_code").agg(
         F.count_if(F.coalesce(_band(lo, hi), F.lit(False))).alias("band_views"),
         F.count(F.lit(1)).alias("total_views"),

@@ -2,7 +2,9 @@
 
 from telecast.sinks.files import (
     read_back_parquet,
+    write_aligned_tsv,
     write_csv,
+    write_html_pages,
     write_keyed_lines,
     write_parquet,
     write_text_lines,
@@ -11,7 +13,9 @@ from telecast.sinks.files import (
 
 __all__ = [
     "read_back_parquet",
+    "write_aligned_tsv",
     "write_csv",
+    "write_html_pages",
     "write_keyed_lines",
     "write_parquet",
     "write_text_lines",

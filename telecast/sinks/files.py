@@ -40,6 +40,20 @@ def write_single_text_file(df: DataFrame, path: str, order: str, line: str = "li
     return path
 
 
+def write_aligned_tsv(report: DataFrame, path: str) -> str:
+    """Write an aligned report ``(row_no, line)`` as one text file: the header line, then rows in order."""
+    return write_single_text_file(report, path, order="row_no")
+
+
+def write_html_pages(pages: DataFrame, path: str) -> str:
+    """Write HTML fragments ``(file, page, html)`` as a table, one row per page.
+
+    One small file per page would flood the file system at scale; a reader
+    takes a page by ``(file, page)``.
+    """
+    return write_parquet(pages.select("file", "page", "html"), path)
+
+
 def keyed_line(key_json: Column, value: Column) -> Column:
     """``<JSON key>\\t<value>``: the key/value text form of a MapReduce result."""
     return F.concat_ws("\t", key_json, value.cast("string"))
