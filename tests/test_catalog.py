@@ -163,3 +163,18 @@ def test_path_fill_rate(spark):
                 counts[p] = counts.get(p, 0) + 1
     got = {r.path: (r.records, round(r.fill_rate, 9)) for r in catalog.catalog_path_fill_rate(spark, data_dir).collect()}
     assert got == {p: (counts[p], round(counts[p] / len(order), 9)) for p, _ in kept}
+
+
+def test_html_preview_of_the_report(spark):
+    data_dir = dataset("sf0.001")
+    df = spark.read.parquet(os.path.join(data_dir, "catalog_docs.parquet"))
+    _, lines, _, _ = oracle.report([(r.doc_id, r.doc) for r in df.collect()])
+    rows = ""
+    for n, line in lines:
+        if n < 100 and n % 10 == 0:
+            cells = line.strip().split("\t")
+            esc = [c.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;") for c in cells]
+            rows += "<tr>\n" + "".join(f"<td>{c}</td>\n" for c in esc) + "</tr>\n"
+    want = '<html>\n<head>\n<title>TSV to HTML</title>\n</head>\n<body>\n<table border="1">\n' + rows + "</table>\n</body>\n</html>"
+    got = [r.html for r in catalog.catalog_html_preview(spark, data_dir).collect()]
+    assert got == [want]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from telecast.functions.text import extract_parenthesized, parse_int_field, split_tags, strip_and_split
 from telecast.operators.ordering import number_rows, stride_sample
-from telecast.plans import airings, viewing
+from telecast.plans import airings, trials, viewing
 
 from conftest import dataset
 
@@ -92,3 +92,14 @@ def test_band_filter_reaches_the_scan(spark):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(event_time,200000)" in text and "LessThanOrEqual(event_time,230000)" in text
     assert "ReadSchema: struct<prog_code:string,event_time:int>" in text
+
+
+def test_reset_rate_by_batch_and_overall(spark, tmp_path):
+    # invented trial reports: lengths 3 (no reset), 6 (one reset), 4 (not of the 3 + 3k form), a copy and a failure
+    rows = [(1, "b1", 3), (2, "b1", 6), (2, "b1", 6), (3, "b2", 9), (4, "b2", 4), (5, "b2", None)]
+    df = spark.createDataFrame([(i, b, n, "2015-01-05 10:00:00") for i, b, n in rows], "trial_id long, batch string, run_length int, started_ts string")
+    df.withColumn("started_ts", F.col("started_ts").cast("timestamp_ntz")).write.parquet(str(tmp_path / "trial_runs.parquet"))
+    got = {r.batch: (r.trials, r.resets, round(r.reset_rate, 9)) for r in trials.trial_reset_rate(spark, str(tmp_path)).collect()}
+    assert got == {"b1": (2, 1, round(1 / 3, 9)), "b2": (1, 2, round(2 / 3, 9)), None: (3, 3, 0.5)}
+    daily = [tuple(r) for r in trials.daily_trial_counts(spark, str(tmp_path)).collect()]
+    assert [(d[1], d[2]) for d in daily] == [(5, 1)]
