@@ -5,9 +5,6 @@ The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import datetime
-import decimal
-import math
 import os
 import tempfile
 
@@ -18,13 +15,6 @@ from pyspark.sql import SparkSession
 TABLES = ["view_events", "airings", "airing_lines", "catalog_docs", "report_lines", "trial_runs"]
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="telecast-test-ckpt-")
@@ -43,10 +33,6 @@ def spark():
     yield s
 
 
-def dataset(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def duck_factory():
     cons = {}
@@ -64,32 +50,3 @@ def duck_factory():
     return get
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, datetime.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def normalize_rows(rows):
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
-
-
-def assert_same_rows(spark_df, duck_rows, columns=None):
-    """Compare a Spark result and DuckDB rows as multisets, columns in the same order."""
-    cols = columns or spark_df.columns
-    got = normalize_rows([tuple(r[c] for c in cols) for r in spark_df.collect()])
-    want = normalize_rows(duck_rows)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

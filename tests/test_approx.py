@@ -10,7 +10,7 @@ import pytest
 
 from telecast.plans import trials, viewing
 
-from conftest import dataset
+from support import dataset
 
 
 def _rank_ok(values_sorted, got, q, tol=0.01):

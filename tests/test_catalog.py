@@ -11,7 +11,7 @@ import catalog_oracle as oracle
 from telecast.operators.nested import with_validity
 from telecast.plans import catalog
 
-from conftest import dataset
+from support import dataset
 
 # Invented catalog records (no real creatures): objects, arrays, nulls and parentheses.
 GOLDEN = [

@@ -11,7 +11,7 @@ from telecast.functions.text import extract_parenthesized, parse_int_field, spli
 from telecast.operators.ordering import number_rows, stride_sample
 from telecast.plans import airings, trials, viewing
 
-from conftest import dataset
+from support import dataset
 
 # Invented viewing rows: codes and HHMMSS times around the band edges.
 VIEWS = [

@@ -9,7 +9,7 @@ import pytest
 
 from telecast.plans.reports import html_pages, html_preview, tsv_cells
 
-from conftest import dataset
+from support import dataset
 
 
 def _lines(spark, rows):
