@@ -188,3 +188,22 @@ SELECT title, list_sort(genres) AS genre_set, COUNT(DISTINCT genres)::BIGINT AS
        COUNT(*)::BIGINT AS airings
 FROM a GROUP BY 1, 2 HAVING COUNT(DISTINCT genres) >= 2
 """
+
+
+def schedule_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles on one channel that differ only by letter case or outer spaces.
+
+    Such spellings are counted as different programs by the title-keyed
+    counts; ``title_key`` is the lower-cased, space-trimmed title.
+    """
+    df = airings(spark, data_dir).withColumn("title_key", F.lower(F.trim("title")))
+    agg = df.groupBy("channel", "title_key").agg(
+        F.count_distinct("title").alias("variants"), F.count(F.lit(1)).alias("airings")
+    )
+    return agg.filter(F.col("variants") >= 2)
+
+
+SCHEDULE_TITLE_VARIANTS_SQL = """
+SELECT channel, lower(trim(title, ' ')) AS title_key, COUNT(DISTINCT title)::BIGINT AS variants, COUNT(*)::BIGINT AS airings
+FROM airings GROUP BY 1, 2 HAVING COUNT(DISTINCT title) >= 2
+"""

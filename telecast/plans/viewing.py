@@ -383,3 +383,16 @@ SELECT device, COUNT(*)::BIGINT AS views,
        (COUNT(*) FILTER (WHERE event_time BETWEEN 200000 AND 230000))::DOUBLE / COUNT(*) AS share
 FROM view_events GROUP BY device
 """
+
+
+def program_band_views_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evening-band views per program and week of event_ts (weeks start on Monday)."""
+    df = _known(view_events(spark, data_dir)).filter(_band(*EVENING))
+    week = F.to_date(F.date_trunc("week", F.col("event_ts")))
+    return df.groupBy(week.alias("week_start"), "prog_code").agg(F.count(F.lit(1)).alias("band_views"))
+
+
+PROGRAM_BAND_VIEWS_BY_WEEK_SQL = """
+SELECT CAST(date_trunc('week', event_ts) AS DATE) AS week_start, prog_code, COUNT(*)::BIGINT AS band_views
+FROM view_events WHERE prog_code IS NOT NULL AND event_time BETWEEN 200000 AND 230000 GROUP BY 1, 2
+"""
