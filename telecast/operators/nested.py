@@ -19,13 +19,8 @@ either, and a hot document is just one larger row.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 from telecast.functions.text import clean_cell, extract_parenthesized
 
@@ -113,38 +108,17 @@ def _as_leaf(n: Column) -> Column:
 # ---------------------------------------------------------------- validity
 
 
-def _python_reason(text: str) -> str | None:
-    """Exact RFC 8259 check for the rare documents Spark's two readers disagree on."""
-
-    def pairs(items):
-        keys = [k for k, _ in items]
-        if len(keys) != len(set(keys)):
-            raise KeyError("duplicate")
-        return dict(items)
-
-    def no_constants(name):
-        raise ValueError(name)
-
-    try:
-        value = json.loads(text, object_pairs_hook=pairs, parse_constant=no_constants)
-    except KeyError:
-        try:
-            value = json.loads(text, parse_constant=no_constants)
-        except ValueError:
-            return "invalid"
-        return "not_object" if not isinstance(value, dict) else "duplicate_key"
-    except ValueError:
-        return "invalid"
-    return None if isinstance(value, dict) else "not_object"
-
-
-@pandas_udf(StringType())
-def _reason_udf(docs: pd.Series) -> pd.Series:
-    out = pd.Series([None] * len(docs), index=docs.index, dtype=object)
-    mask = docs.notna()
-    if mask.any():
-        out[mask] = docs[mask].map(_python_reason)
-    return out
+# Strict JSON reader options: RFC 8259 syntax only.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowComments": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "allowUnquotedControlChars": "false",
+}
+_SYNTAX_PROBE = "struct<_unused_member:string,_syntax_error:string>"
 
 
 def with_validity(docs: DataFrame, doc: str = "doc") -> DataFrame:
@@ -153,10 +127,14 @@ def with_validity(docs: DataFrame, doc: str = "doc") -> DataFrame:
     Reasons, first that applies: 'invalid' (not one complete JSON value),
     'not_object', 'duplicate_key' (an object repeats a member name), and
     'collision' (two leaves get the same path, e.g. a member "stats.hp" beside
-    stats: {hp}). Spark's array reader checks for exactly one value and the
-    variant parser is strict and refuses duplicate keys. A document the first
-    accepts and the second refuses is settled by Python's json module: only
-    those rare documents are passed to it, every other row sends a null.
+    stats: {hp}). Three of Spark's readers decide it together:
+
+    - the array reader, on the text wrapped in brackets, checks that there is
+      exactly one value and nothing after it;
+    - the variant parser is strict and refuses repeated member names;
+    - the struct reader with strict options and a corrupt-record column says
+      whether an object is well-formed JSON while skipping its members, so a
+      document refused only for repeated names is told apart from bad syntax.
 
     The leaves are computed once per document and bound to a lambda variable
     for the collision test, so the plan never repeats the flattening.
@@ -165,11 +143,17 @@ def with_validity(docs: DataFrame, doc: str = "doc") -> DataFrame:
     one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), d, F.lit("]"))) == 1, F.lit(False))
     strict = F.try_parse_json(d)
     checked = docs.withColumn("_one", one_value).withColumn("_strict", strict)
-    unsure = F.col("_one") & F.col("_strict").isNull()
-    checked = checked.withColumn("_py", _reason_udf(F.when(unsure, d)))
+    opts = dict(STRICT_JSON, mode="PERMISSIVE", columnNameOfCorruptRecord="_syntax_error")
+    object_syntax_ok = F.from_json(d, _SYNTAX_PROBE, opts)["_syntax_error"].isNull()
+    array_syntax_ok = F.from_json(d, "array<string>", STRICT_JSON).isNotNull()
+    refused = (
+        F.when(object_syntax_ok, F.lit("duplicate_key"))
+        .when(array_syntax_ok, F.lit("not_object"))
+        .otherwise(F.lit("invalid"))
+    )
     pre = (
         F.when(~F.col("_one"), F.lit("invalid"))
-        .when(F.col("_strict").isNull(), F.col("_py"))
+        .when(F.col("_strict").isNull(), refused)
         .when(~F.schema_of_variant(F.col("_strict")).startswith("OBJECT"), F.lit("not_object"))
     )
     checked = checked.withColumn("_pre", pre)
@@ -181,7 +165,7 @@ def with_validity(docs: DataFrame, doc: str = "doc") -> DataFrame:
         return F.struct(reason.alias("reason"), F.when(reason.isNull(), leaves).alias("leaves"))
 
     bound = F.transform(F.array(F.when(F.col("_pre").isNull(), leaf_array(d))), decide)
-    verdict = checked.withColumn("_v", F.element_at(bound, 1)).drop("_one", "_strict", "_py", "_pre")
+    verdict = checked.withColumn("_v", F.element_at(bound, 1)).drop("_one", "_strict", "_pre")
     cols = [c for c in verdict.columns if c != "_v"]
     return verdict.select(*cols, F.col("_v.reason").alias("reason"), F.col("_v.leaves").alias("_leaves"))
 

@@ -24,7 +24,7 @@ from telecast.operators.nested import name_cell, report_cell, rows_where, with_v
 from telecast.operators.ordering import number_rows
 from telecast.operators.partitioning import spread_for_cpu
 from telecast.plans.reports import html_preview
-from telecast.session import checkpoint_root, read_table, work_path
+from telecast.session import cut_lineage, read_table, work_path
 from telecast.sinks.files import write_aligned_tsv, write_parquet
 
 LEAF_COLUMNS = ["doc_id", "path", "kind", "text", "in_array"]
@@ -49,8 +49,7 @@ def rejected_docs(checked: DataFrame) -> DataFrame:
 
 def checked_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated and flattened catalog, checkpointed for jobs that read it more than once."""
-    checkpoint_root(spark)
-    return validated_docs(catalog_docs(spark, data_dir)).checkpoint()
+    return cut_lineage(validated_docs(catalog_docs(spark, data_dir)))
 
 
 def explode_leaves(valid: DataFrame, keys=("doc_id",)) -> DataFrame:
@@ -179,7 +178,8 @@ def _header_line(columns: Column) -> Column:
 
 def aligned_report(valid: DataFrame) -> DataFrame:
     """(row_no, line) for the whole catalog: header at 0, records by name then doc_id."""
-    columns = column_catalog(column_profile(explode_leaves(valid))).select("columns").scalar()
+    # the one-row column catalog is checkpointed: header and records both read it
+    columns = cut_lineage(column_catalog(column_profile(explode_leaves(valid)))).select("columns").scalar()
     # the scalar subquery becomes a column first: subqueries cannot sit inside lambdas
     records = with_cells(valid.withColumn("_cols", columns)).select(
         "doc_id", name_cell(F.col("_leaves")).alias("sort_name"), _record_line(F.col("_cols"), F.col("_cells")).alias("line")
@@ -224,7 +224,10 @@ def catalog_reports_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = checked_table(spark, data_dir)
     write_parquet(rejected_docs(checked), work_path(spark, "catalog_quarantine"))
     valid = checked.filter(F.col("reason").isNull())
-    catalogs = column_catalog(column_profile(explode_leaves(valid, keys=("file", "doc_id")), keys=("file",)), keys=("file",))
+    # one row per file, read by the records and by the header lines: checkpointed once
+    catalogs = cut_lineage(
+        column_catalog(column_profile(explode_leaves(valid, keys=("file", "doc_id")), keys=("file",)), keys=("file",))
+    )
     records = with_cells(valid.join(catalogs, "file")).select(
         "file",
         "doc_id",
@@ -289,8 +292,8 @@ def catalog_link_depth(spark: SparkSession, data_dir: str, max_rounds: int = 64)
             F.when(F.col("anc").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
             F.when(F.col("anc").isNull(), F.col("node")).alias("root"),
         )
-        .checkpoint()
     )
+    state = cut_lineage(state)
     pending = state.filter(F.col("root").isNull()).count()
     for _ in range(max_rounds):
         if pending == 0:
@@ -303,7 +306,8 @@ def catalog_link_depth(spark: SparkSession, data_dir: str, max_rounds: int = 64)
             F.when(open_row & F.col("_root").isNull(), F.col("_anc")).otherwise(F.when(open_row, F.lit(None)).otherwise(F.col("anc"))).alias("anc"),
             F.when(open_row, F.col("dist") + F.col("_dist")).otherwise(F.col("dist")).alias("dist"),
             F.when(open_row, F.col("_root")).otherwise(F.col("root")).alias("root"),
-        ).checkpoint()
+        )
+        state = cut_lineage(state)
         now = state.filter(F.col("root").isNull()).count()
         if now == pending:
             break

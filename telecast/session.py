@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "telecast") -> SparkSession:
@@ -50,6 +50,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs that write output")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint to the shared checkpoint folder, computing the plan once.
+
+    The rows are cached while the checkpoint is written (writing a reliable
+    checkpoint of an uncached plan would run it twice) and released after.
+    A lost executor later rereads the checkpoint files instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh output folder under the shared work area, unique to this run."""
     return "/".join([checkpoint_root(spark), "telecast-out", *parts, uuid.uuid4().hex])

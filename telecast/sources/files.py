@@ -22,6 +22,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from telecast.functions.text import strip_and_split
+from telecast.operators.nested import STRICT_JSON
 from telecast.sinks.files import CSV_OPTIONS
 
 
@@ -101,18 +102,6 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 _EMPTY = "\u0000"
 
 
-# Strict JSON reader options: RFC 8259 only.
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowComments": "false",
-    "allowBackslashEscapingAnyCharacter": "false",
-    "allowUnquotedControlChars": "false",
-}
-
-
 def _element_members(text: str):
     """Top-level member names of each element (None for non-objects), in Python, for rare files."""
 
@@ -158,7 +147,7 @@ def scan_json_array(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
         .select(_relative(spark, root, "_metadata.file_path").alias("file"), "value")
     )
     one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1, F.lit(False))
-    texts = F.from_json("value", "array<string>", _STRICT_JSON)
+    texts = F.from_json("value", "array<string>", STRICT_JSON)
     kinds = F.transform(F.from_json("value", "array<variant>"), lambda v: F.schema_of_variant(v).startswith("OBJECT"))
     checked = raw.select("file", "value", F.when(one_value, texts).alias("_t"), F.when(one_value, kinds).alias("_k"))
     checked = checked.withColumn("_py", _members_udf(F.when(F.col("_t").isNotNull() & F.col("_k").isNull(), F.col("value"))))

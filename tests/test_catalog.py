@@ -54,6 +54,11 @@ def test_reject_reasons(spark):
         (9, '{"a": {"b": 1, "b": 2}}'),
         (10, '{"a": [1], "a.0": 2}'),
         (11, "{}"),
+        (12, '[{"a": 1, "a": 2}]'),
+        (13, '{"a": "x\u0001"}'),
+        (14, '  {"a": 1}\n'),
+        (15, '"just text"'),
+        (16, '{"a": [1, 2], "b": {"c": {}}, "d": []}'),
     ]
     got = {r.doc_id: r.reason for r in with_validity(_docs(spark, rows)).collect()}
     want = {i: oracle.classify(d)[0] for i, d in rows}
