@@ -42,6 +42,7 @@ def test_golden_report(spark):
 
 
 def test_reject_reasons(spark):
+    # invented documents, one per way of being rejected or accepted
     rows = [
         (1, '{"a": 1, "a": 2}'),
         (2, '{"a": [1, 2'),
@@ -147,6 +148,7 @@ def test_reports_per_file_match_oracle(spark):
 
 
 def test_duplicate_docs(spark, tmp_path):
+    # invented document texts with exact and near repeats
     rows = [(1, '{"a":1}'), (2, '{"a":1}'), (3, '{"a": 1}'), (4, "not json"), (5, "not json"), (6, '{"a":1}')]
     docs = _docs(spark, rows)
     path = str(tmp_path)

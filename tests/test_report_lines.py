@@ -17,6 +17,7 @@ def _lines(spark, rows):
 
 
 def test_cells_match_python_strip(spark):
+    # invented report lines with outer tabs, blank cells, a carriage return and Unicode space
     rows = [
         ("a", 0, "   \tb  \t  \tc  \t   "),
         ("a", 1, ""),
