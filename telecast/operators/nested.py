@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from telecast.functions.text import clean_cell, extract_parenthesized
 
-MAX_DEPTH = 8
+MAX_DEPTH = 16
+_DEPTH_PROBE = 12
 
 _MAP_TEXT = "map<string,string>"
 _MAP_VARIANT = "map<string,variant>"
@@ -105,6 +106,40 @@ def _as_leaf(n: Column) -> Column:
     )
 
 
+# ---------------------------------------------------------------- nesting depth
+
+_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+
+
+def nesting_depth(doc: Column | str, limit: int = _DEPTH_PROBE) -> Column:
+    """Bracket nesting depth of a JSON text (1 for a flat object), capped at ``limit`` + 1.
+
+    Strings are blanked first so brackets inside them do not count; then
+    innermost ``{}`` / ``[]`` pairs are removed one round at a time with
+    regular expressions (JVM-side, no lambdas), and the depth is the number of
+    rounds until nothing is left.
+    """
+    d = F.col(doc) if isinstance(doc, str) else doc
+    brackets = F.regexp_replace(F.regexp_replace(d, _JSON_STRING, ""), r"[^\[\]{}]", "")
+    depth = F.lit(0)
+    cur = brackets
+    for _ in range(limit + 1):
+        depth = depth + F.when(F.length(cur) > 0, F.lit(1)).otherwise(F.lit(0))
+        cur = F.regexp_replace(cur, r"\{\}|\[\]", "")
+    return depth
+
+
+def max_nesting_depth(docs: DataFrame, doc: str = "doc") -> int:
+    """Levels the flattening needs for these documents (one small aggregate job).
+
+    The deepest bracket nesting among documents the variant parser accepts;
+    past the probe's cap, ``MAX_DEPTH``.
+    """
+    ok = docs.filter(F.try_parse_json(F.col(doc)).isNotNull())
+    found = int(ok.agg(F.max(nesting_depth(doc))).first()[0] or 1)
+    return MAX_DEPTH if found > _DEPTH_PROBE else max(1, found)
+
+
 # ---------------------------------------------------------------- validity
 
 
@@ -121,7 +156,7 @@ STRICT_JSON = {
 _SYNTAX_PROBE = "struct<_unused_member:string,_syntax_error:string>"
 
 
-def with_validity(docs: DataFrame, doc: str = "doc") -> DataFrame:
+def with_validity(docs: DataFrame, doc: str = "doc", max_depth: int | None = None) -> DataFrame:
     """Add ``reason`` (null if valid) and ``_leaves`` (the leaves of a valid document, else null).
 
     Reasons, first that applies: 'invalid' (not one complete JSON value),
@@ -137,8 +172,13 @@ def with_validity(docs: DataFrame, doc: str = "doc") -> DataFrame:
       document refused only for repeated names is told apart from bad syntax.
 
     The leaves are computed once per document and bound to a lambda variable
-    for the collision test, so the plan never repeats the flattening.
+    for the collision test, so the plan never repeats the flattening. The
+    flattening gets as many levels as the deepest document needs (found by a
+    small job when ``max_depth`` is not given); a document deeper than that
+    fails the job rather than being cut short.
     """
+    if max_depth is None:
+        max_depth = max_nesting_depth(docs, doc)
     d = F.col(doc)
     one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), d, F.lit("]"))) == 1, F.lit(False))
     strict = F.try_parse_json(d)
@@ -164,7 +204,7 @@ def with_validity(docs: DataFrame, doc: str = "doc") -> DataFrame:
         reason = F.when(F.col("_pre").isNotNull(), F.col("_pre")).when(collide, F.lit("collision"))
         return F.struct(reason.alias("reason"), F.when(reason.isNull(), leaves).alias("leaves"))
 
-    bound = F.transform(F.array(F.when(F.col("_pre").isNull(), leaf_array(d))), decide)
+    bound = F.transform(F.array(F.when(F.col("_pre").isNull(), leaf_array(d, max_depth))), decide)
     verdict = checked.withColumn("_v", F.element_at(bound, 1)).drop("_one", "_strict", "_pre")
     cols = [c for c in verdict.columns if c != "_v"]
     return verdict.select(*cols, F.col("_v.reason").alias("reason"), F.col("_v.leaves").alias("_leaves"))

@@ -185,3 +185,12 @@ def test_html_preview_of_the_report(spark):
     want = '<html>\n<head>\n<title>TSV to HTML</title>\n</head>\n<body>\n<table border="1">\n' + rows + "</table>\n</body>\n</html>"
     got = [r.html for r in catalog.catalog_html_preview(spark, data_dir).collect()]
     assert got == [want]
+
+
+def test_nesting_depth_counts_brackets_outside_strings(spark):
+    from telecast.operators.nested import nesting_depth
+
+    # invented documents: brackets inside strings and escaped quotes must not count
+    docs = ['{"a":1}', '{"a":[{"b":"[{x}]"}]}', "{}", '{"a":[[1,[2]],{}]}', '{"k\\\\":"}{"}']
+    df = spark.createDataFrame([(d,) for d in docs], "doc string")
+    assert [r[0] for r in df.select(nesting_depth("doc")).collect()] == [1, 3, 1, 4, 1]
