@@ -6,7 +6,8 @@ a time with higher-order functions. Each level parses an open node twice
 with Spark's JSON reader, once into strings (which keeps numbers as written,
 such as ``21.0``, and gives nested values as compact JSON) and once into
 variants (which tells strings, numbers, booleans and nulls apart). Leaves
-pass through later levels unchanged.
+pass through later levels unchanged, and a small job first finds how many
+levels the deepest document needs, so shallow catalogs pay for few levels.
 
 Path rules: a top-level member's path is its name; an object member adds
 ``.name`` and an array element adds ``.i``. Objects and arrays are walked,

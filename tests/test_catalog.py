@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import catalog_oracle as oracle
-from telecast.operators.nested import with_validity
+from telecast.operators.nested import nesting_depth, with_validity
 from telecast.plans import catalog
 
 from support import dataset
@@ -188,8 +188,6 @@ def test_html_preview_of_the_report(spark):
 
 
 def test_nesting_depth_counts_brackets_outside_strings(spark):
-    from telecast.operators.nested import nesting_depth
-
     # invented documents: brackets inside strings and escaped quotes must not count
     docs = ['{"a":1}', '{"a":[{"b":"[{x}]"}]}', "{}", '{"a":[[1,[2]],{}]}', '{"k\\\\":"}{"}']
     df = spark.createDataFrame([(d,) for d in docs], "doc string")
