@@ -6,8 +6,8 @@ a time with higher-order functions. Each level parses an open node twice
 with Spark's JSON reader, once into strings (which keeps numbers as written,
 such as ``21.0``, and gives nested values as compact JSON) and once into
 variants (which tells strings, numbers, booleans and nulls apart). Leaves
-pass through later levels unchanged, and a small job first finds how many
-levels the deepest document needs, so shallow catalogs pay for few levels.
+pass through later levels unchanged. ``max_nesting_depth`` measures how many
+levels a catalog needs when the default is not right for it.
 
 Path rules: a top-level member's path is its name; an object member adds
 ``.name`` and an array element adds ``.i``. Objects and arrays are walked,
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from telecast.functions.text import clean_cell, extract_parenthesized
 
-MAX_DEPTH = 16
+MAX_DEPTH = 8
 _DEPTH_PROBE = 12
 
 _MAP_TEXT = "map<string,string>"
@@ -131,14 +131,15 @@ def nesting_depth(doc: Column | str, limit: int = _DEPTH_PROBE) -> Column:
 
 
 def max_nesting_depth(docs: DataFrame, doc: str = "doc") -> int:
-    """Levels the flattening needs for these documents (one small aggregate job).
+    """Levels the flattening needs for these documents (one extra scan).
 
-    The deepest bracket nesting among documents the variant parser accepts;
-    past the probe's cap, ``MAX_DEPTH``.
+    The deepest bracket nesting among documents the variant parser accepts,
+    capped at 13. Pass it as ``max_depth`` for catalogs nested deeper than
+    the default, or to save the pass-through levels on very shallow ones.
     """
     ok = docs.filter(F.try_parse_json(F.col(doc)).isNotNull())
     found = int(ok.agg(F.max(nesting_depth(doc))).first()[0] or 1)
-    return MAX_DEPTH if found > _DEPTH_PROBE else max(1, found)
+    return max(1, found)
 
 
 # ---------------------------------------------------------------- validity
@@ -157,7 +158,7 @@ STRICT_JSON = {
 _SYNTAX_PROBE = "struct<_unused_member:string,_syntax_error:string>"
 
 
-def with_validity(docs: DataFrame, doc: str = "doc", max_depth: int | None = None) -> DataFrame:
+def with_validity(docs: DataFrame, doc: str = "doc", max_depth: int = MAX_DEPTH) -> DataFrame:
     """Add ``reason`` (null if valid) and ``_leaves`` (the leaves of a valid document, else null).
 
     Reasons, first that applies: 'invalid' (not one complete JSON value),
@@ -173,13 +174,10 @@ def with_validity(docs: DataFrame, doc: str = "doc", max_depth: int | None = Non
       document refused only for repeated names is told apart from bad syntax.
 
     The leaves are computed once per document and bound to a lambda variable
-    for the collision test, so the plan never repeats the flattening. The
-    flattening gets as many levels as the deepest document needs (found by a
-    small job when ``max_depth`` is not given); a document deeper than that
-    fails the job rather than being cut short.
+    for the collision test, so the plan never repeats the flattening. A
+    document nested deeper than ``max_depth`` fails the job rather than being
+    cut short; ``max_nesting_depth`` measures what a catalog needs.
     """
-    if max_depth is None:
-        max_depth = max_nesting_depth(docs, doc)
     d = F.col(doc)
     one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), d, F.lit("]"))) == 1, F.lit(False))
     strict = F.try_parse_json(d)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import catalog_oracle as oracle
-from telecast.operators.nested import nesting_depth, with_validity
+from telecast.operators.nested import max_nesting_depth, nesting_depth, with_validity
 from telecast.plans import catalog
 
 from support import dataset
@@ -192,3 +192,8 @@ def test_nesting_depth_counts_brackets_outside_strings(spark):
     docs = ['{"a":1}', '{"a":[{"b":"[{x}]"}]}', "{}", '{"a":[[1,[2]],{}]}', '{"k\\\\":"}{"}']
     df = spark.createDataFrame([(d,) for d in docs], "doc string")
     assert [r[0] for r in df.select(nesting_depth("doc")).collect()] == [1, 3, 1, 4, 1]
+    assert max_nesting_depth(df) == 4
+    catalog_df = spark.read.parquet(os.path.join(dataset("sf0.001"), "catalog_docs.parquet"))
+    depth = max_nesting_depth(catalog_df)
+    got = {tuple(r) for r in catalog.explode_leaves(with_validity(catalog_df, max_depth=depth)).collect()}
+    assert got == {tuple(r) for r in catalog.catalog_leaves(spark, dataset("sf0.001")).collect()}
