@@ -20,6 +20,7 @@ from telecast.session import read_table
 
 
 def airings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed schedule feed table, as stored."""
     return read_table(spark, data_dir, "airings")
 
 

@@ -31,6 +31,7 @@ LEAF_COLUMNS = ["doc_id", "path", "kind", "text", "in_array"]
 
 
 def catalog_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog documents, spread over all cores when the table is small."""
     return spread_for_cpu(read_table(spark, data_dir, "catalog_docs"))
 
 

@@ -34,6 +34,7 @@ _TR_SQL = f"'<tr>' || chr(10) || array_to_string(list_transform({_ESCAPED_CELLS_
 
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tab-separated report lines table, as stored."""
     return read_table(spark, data_dir, "report_lines")
 
 

@@ -17,6 +17,7 @@ from telecast.session import read_table
 
 
 def trial_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trial reports table, as stored."""
     return read_table(spark, data_dir, "trial_runs")
 
 

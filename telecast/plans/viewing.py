@@ -35,6 +35,7 @@ DAY_BANDS = (
 
 
 def view_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewing events table, as delivered."""
     return read_table(spark, data_dir, "view_events")
 
 
