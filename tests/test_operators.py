@@ -103,3 +103,22 @@ def test_reset_rate_by_batch_and_overall(spark, tmp_path):
     assert got == {"b1": (2, 1, round(1 / 3, 9)), "b2": (1, 2, round(2 / 3, 9)), None: (3, 3, 0.5)}
     daily = [tuple(r) for r in trials.daily_trial_counts(spark, str(tmp_path)).collect()]
     assert [(d[1], d[2]) for d in daily] == [(5, 1)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [airings.morning_airing_counts, viewing.top_program_per_band, viewing.daily_top_program, viewing.late_arrivals],
+    ids=lambda f: f.__name__,
+)
+def test_results_do_not_depend_on_partitioning(spark, job):
+    data_dir = dataset("odd")
+    results = []
+    for parts in ["1", "13"]:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "65536" if parts == "13" else "134217728")
+        try:
+            results.append(sorted(map(tuple, job(spark, data_dir).collect()), key=repr))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert results[0] == results[1]
