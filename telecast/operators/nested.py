@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from telecast.functions.text import clean_cell, extract_parenthesized
 
@@ -107,6 +108,30 @@ def _as_leaf(n: Column) -> Column:
     )
 
 
+# ---------------------------------------------------------------- fixed-shape records
+
+
+def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Typed form for records of a fixed shape: nested struct fields become ``parent.child`` columns.
+
+    One ``select`` of field references planned from the schema alone, so it
+    costs nothing beyond reading the columns. Arrays and maps stay as they are
+    (their element counts vary by record; ``leaf_array`` handles those).
+    """
+    out = []
+
+    def walk(col: Column, name: str, dtype) -> None:
+        if isinstance(dtype, StructType) and dtype.fields:
+            for f in dtype.fields:
+                walk(col.getField(f.name), f"{name}{sep}{f.name}", f.dataType)
+        elif not (isinstance(dtype, StructType) and not dtype.fields):
+            out.append(col.alias(name))
+
+    for f in df.schema.fields:
+        walk(F.col(f"`{f.name}`"), f.name, f.dataType)
+    return df.select(*out)
+
+
 # ---------------------------------------------------------------- nesting depth
 
 _JSON_STRING = r'"(?:[^"\\]|\\.)*"'

@@ -6,9 +6,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import catalog_oracle as oracle
-from telecast.operators.nested import max_nesting_depth, nesting_depth, with_validity
+from telecast.operators.nested import flatten_structs, max_nesting_depth, nesting_depth, with_validity
 from telecast.plans import catalog
 
 from support import dataset
@@ -197,3 +198,21 @@ def test_nesting_depth_counts_brackets_outside_strings(spark):
     depth = max_nesting_depth(catalog_df)
     got = {tuple(r) for r in catalog.explode_leaves(with_validity(catalog_df, max_depth=depth)).collect()}
     assert got == {tuple(r) for r in catalog.catalog_leaves(spark, dataset("sf0.001")).collect()}
+
+
+def test_typed_and_schemaless_flattening_agree(spark):
+    # invented uniform records: objects of strings and integers only, no nulls or arrays
+    rows = [(1, "Zed", 3, "x", 7), (2, "Bo", 4, "y", 0)]
+    typed = spark.createDataFrame(rows, "id long, name string, a int, b string, c int").selectExpr(
+        "id AS doc_id", "named_struct('name', name, 'stats', named_struct('a', a, 'deep', named_struct('b', b, 'c', c))) AS rec"
+    )
+    flat = flatten_structs(typed.select("doc_id", "rec.*"))
+    got_typed = set()
+    for r in flat.collect():
+        for k, v in r.asDict().items():
+            if k != "doc_id":
+                got_typed.add((r.doc_id, k, str(v)))
+    docs = typed.select("doc_id", F.to_json("rec").alias("doc"))
+    leaves = catalog.explode_leaves(with_validity(docs)).collect()
+    assert {(r.doc_id, r.path, r.text) for r in leaves} == got_typed
+    assert isinstance(typed.schema["rec"].dataType, StructType)
