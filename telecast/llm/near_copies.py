@@ -9,9 +9,10 @@ become candidates and are compared by their full shingle sets.
 
 A group of thousands of near copies is not compared pair by pair: in each band
 bucket all texts are compared with the bucket's first text, linked texts are
-joined to groups, and only texts that are still in different groups of one
-bucket are then compared with each other. So no link between two candidates
-is lost.
+joined to groups, and only buckets whose texts are still in different groups
+are then compared in full. That happens in blocks, as one matrix product each,
+which return at most one link per text. So no link between two candidates is
+lost, and no list of all pairs is ever made.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from telecast.session import read_table
 SIMILARITY = 0.8
 #: With 24 bands of 5 registers, a pair at similarity 0.8 is missed once in 14,000 times.
 BANDS, REGISTERS = 24, 5
+#: Texts of a bucket that are compared at once with as many others, and shingles per matrix product.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 4_096
 
 
 def sketch(rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n_rows: int, size: int) -> np.ndarray:
@@ -109,6 +112,51 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return with_a.join(sets.select(F.col("text_id").alias("b"), F.col("shingles").alias("of_b")), "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
+def grouped_by_likeness(sets: list[np.ndarray], least: float) -> np.ndarray:
+    """For each set the first one that it is joined to over sets that are alike enough."""
+    sizes = np.array([len(s) for s in sets], np.float32)
+    owner = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    column, owner = (np.cumsum(common) - 1)[column][common[column]], owner[common[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(common.sum()), BLOCK_SHINGLES):
+        a, b = np.searchsorted(column, (start, start + BLOCK_SHINGLES))
+        has = np.zeros((len(sets), BLOCK_SHINGLES), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        shared += has @ has.T
+    alike = shared >= np.float32(least) * (sizes[:, None] + sizes[None, :] - shared)
+    np.fill_diagonal(alike, True)
+    group = np.arange(len(sets))
+    while True:
+        lower = np.where(alike, group[None, :], len(sets)).min(axis=1)
+        if (lower == group).all():
+            return group
+        group = lower
+
+
+def links_within_buckets(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all texts of a bucket that are alike, from columns bucket and id.
+
+    A large bucket is dealt out in blocks; every pair of blocks is one group.
+    """
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+    dealt = members.join(sizes, "bucket").select("bucket", "id", F.explode(pairs).alias("pair"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids = block["id"].to_numpy()
+        first = ids[grouped_by_likeness([np.frombuffer(x.as_buffer(), np.uint64) for x in block["shingles"]], least)]
+        linked = first != ids
+        return pa.table({"a": first[linked], "b": ids[linked]})
+
+    with_sets = dealt.join(sets.withColumnRenamed("text_id", "id"), "id").select("bucket", "pair.i", "pair.j", "id", "shingles")
+    return with_sets.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
 def shingle_sets(documents: DataFrame, sketched: DataFrame, ids: DataFrame) -> DataFrame:
     """The shingle set of each text in `ids` (text_id), taken from one document that has the text."""
     one = sketched.join(ids, "text_id", "left_semi").groupBy("text_id").agg(F.min(F.struct("text_hash", "doc_id")).alias("one")).select("one.*").distinct()
@@ -145,13 +193,9 @@ def mark_near_copies(documents: DataFrame, least: float = SIMILARITY) -> DataFra
     roots = connected(links)
     in_groups = buckets.join(roots, F.col("b") == F.col("node"), "left").select("bucket", F.col("b").alias("id"), F.coalesce("root", "b").alias("root"))
     open_buckets = in_groups.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("bucket")
-    unsettled = stored(in_groups.join(open_buckets, "bucket", "left_semi"), "unsettled")
-    left, right = unsettled.toDF("bucket", "a", "root_a"), unsettled.toDF("bucket", "b", "root_b")
-    rest = left.join(right, "bucket").filter("root_a < root_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = rest.join(first_pairs, ["a", "b"], "left_anti")
-    more = stored(similar_pairs(rest, sets, least), "links")
-    if not more.isEmpty():
-        roots = connected(links.unionByName(more))
+    unsettled = stored(in_groups.join(open_buckets, "bucket", "left_semi").select("bucket", "id"), "unsettled")
+    more = stored(links_within_buckets(unsettled, sets, least), "links")
+    roots = connected(links.unionByName(more))
 
     grouped = sketched.join(roots, F.col("text_id") == F.col("node"), "left").select("row_id", "doc_id", F.coalesce("root", "text_id").alias("root"))
     best = F.max(F.struct(F.bitwise_not("doc_id").alias("id"), F.bitwise_not("row_id").alias("row"))).alias("best")
