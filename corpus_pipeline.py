@@ -28,7 +28,8 @@ def one_of_each(docs: DataFrame, mark) -> DataFrame:
     """The rows that `mark` keeps. Rows get a number that holds even where ids repeat."""
     numbered = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")), "numbered")
     marks = mark(numbered.select("row_id", "row.doc_id", "row.text"))
-    return numbered.join(marks.filter(~F.col("kept")).select("row_id"), "row_id", "left_anti").select("row.*")
+    dropped = stored(marks.filter(~F.col("kept")).select("row_id"), "dropped")
+    return numbered.join(dropped, "row_id", "left_anti").select("row.*")
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
