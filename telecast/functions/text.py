@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # White space stripped from both ends of a report line: Unicode white space
 # plus the four ASCII separator controls (0x1c-0x1f) that also count as space.
-_OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Each run of spaces is tried once, from its start, so long inner runs cost no more.
+_OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]++|(?<![\s\x1c-\x1f])[\s\x1c-\x1f]++\z"
 
 # The inside of the first "(...)" on one line.
 PAREN_PATTERN = r"\(([^)\n]*)\)"
@@ -41,7 +42,7 @@ def parse_int_field(c: Column | str) -> Column:
     Anything else (``7:30``, ``NaN``, empty, out of INT range) gives null.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
 def extract_parenthesized(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ with Spark's JSON reader, once into strings (which keeps numbers as written,
 such as ``21.0``, and gives nested values as compact JSON) and once into
 variants (which tells strings, numbers, booleans and nulls apart). Leaves
 pass through later levels unchanged. ``max_nesting_depth`` measures how many
-levels a catalog needs when the default is not right for it.
+levels the documents need.
 
 Path rules: a top-level member's path is its name; an object member adds
 ``.name`` and an array element adds ``.i``. Objects and arrays are walked,
@@ -26,14 +26,14 @@ from pyspark.sql.types import StructType
 
 from telecast.functions.text import clean_cell, extract_parenthesized
 
-MAX_DEPTH = 8
-_DEPTH_PROBE = 12
-
 _MAP_TEXT = "map<string,string>"
 _MAP_VARIANT = "map<string,variant>"
 _ARRAY_TEXT = "array<string>"
 _ARRAY_VARIANT = "array<variant>"
 
+#: Nesting levels that one expression flattens; deeper documents take several steps.
+LEVELS_AT_ONCE = 8
+
 REJECT_REASONS = ("invalid", "not_object", "duplicate_key", "collision")
 
 
@@ -81,18 +81,28 @@ def _children(n: Column) -> Column:
     return F.when(n["kind"] == "object", members).otherwise(elements)
 
 
-def leaf_array(doc: Column | str, max_depth: int = MAX_DEPTH) -> Column:
+def _root(doc: Column) -> Column:
+    return F.array(_node(F.lit(None).cast("string"), F.lit("object"), doc, False))
+
+
+def _deeper(nodes: Column, levels: int) -> Column:
+    for _ in range(levels):
+        nodes = F.flatten(F.transform(nodes, lambda n: F.when(n["open"], _children(n)).otherwise(F.array(n))))
+    return nodes
+
+
+def leaf_array(doc: Column | str, max_depth: int) -> Column:
     """All leaves of a JSON object document as an array of (path, kind, text, in_array).
 
     ``text`` is a string's value, a number as written, ``true``/``false``, ''
     for null, and compact JSON for an array leaf. Raises at run time if the
     document nests deeper than ``max_depth``.
     """
-    d = F.col(doc) if isinstance(doc, str) else doc
-    nodes = F.array(_node(F.lit(None).cast("string"), F.lit("object"), d, False))
-    for _ in range(max_depth):
-        nodes = F.flatten(F.transform(nodes, lambda n: F.when(n["open"], _children(n)).otherwise(F.array(n))))
-    too_deep = F.raise_error(F.lit(f"document nests deeper than {max_depth} levels")).cast(_LEAF)
+    return _leaves_of(_deeper(_root(F.col(doc) if isinstance(doc, str) else doc), max_depth))
+
+
+def _leaves_of(nodes: Column) -> Column:
+    too_deep = F.raise_error(F.lit("document nests deeper than was flattened")).cast(_LEAF)
     return F.transform(nodes, lambda n: F.when(n["open"], too_deep).otherwise(_as_leaf(n)))
 
 
@@ -134,37 +144,31 @@ def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
 
 # ---------------------------------------------------------------- nesting depth
 
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+_JSON_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
 
 
-def nesting_depth(doc: Column | str, limit: int = _DEPTH_PROBE) -> Column:
-    """Bracket nesting depth of a JSON text (1 for a flat object), capped at ``limit`` + 1.
+def nesting_depth(doc: Column | str) -> Column:
+    """Bracket nesting depth of a JSON text: 1 for a flat object.
 
-    Strings are blanked first so brackets inside them do not count; then
-    innermost ``{}`` / ``[]`` pairs are removed one round at a time with
-    regular expressions (JVM-side, no lambdas), and the depth is the number of
-    rounds until nothing is left.
+    Strings are removed first, so brackets inside them do not count; then
+    opening and closing brackets are counted up and down.
     """
     d = F.col(doc) if isinstance(doc, str) else doc
-    brackets = F.regexp_replace(F.regexp_replace(d, _JSON_STRING, ""), r"[^\[\]{}]", "")
-    depth = F.lit(0)
-    cur = brackets
-    for _ in range(limit + 1):
-        depth = depth + F.when(F.length(cur) > 0, F.lit(1)).otherwise(F.lit(0))
-        cur = F.regexp_replace(cur, r"\{\}|\[\]", "")
-    return depth
+    brackets = F.translate(F.regexp_replace(F.regexp_replace(d, _JSON_STRING, ""), r"[^\[\]{}]++", ""), "[]", "{}")
+    level = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
 
+    def step(s: Column, run: Column) -> Column:
+        # each run is some opening brackets followed by some closing ones
+        top = s["now"] + F.length(F.replace(run, F.lit("}"), F.lit("")))
+        return F.struct((top - F.length(F.replace(run, F.lit("{"), F.lit("")))).alias("now"), F.greatest(s["most"], top).alias("most"))
 
-def max_nesting_depth(docs: DataFrame, doc: str = "doc") -> int:
-    """Levels the flattening needs for these documents (one extra scan).
+    return F.aggregate(F.regexp_extract_all(brackets, F.lit(r"\{++\}*+|\}++"), F.lit(0)), level, step, lambda s: s["most"])
 
-    The deepest bracket nesting among documents the variant parser accepts,
-    capped at 13. Pass it as ``max_depth`` for catalogs nested deeper than
-    the default, or to save the pass-through levels on very shallow ones.
-    """
+
+def max_nesting_depth(docs: DataFrame, doc: str = "doc") -> int:
+    """The deepest bracket nesting among the documents that are valid JSON, and 1 at least."""
     ok = docs.filter(F.try_parse_json(F.col(doc)).isNotNull())
-    found = int(ok.agg(F.max(nesting_depth(doc))).first()[0] or 1)
-    return max(1, found)
+    return max(1, int(ok.agg(F.max(nesting_depth(doc))).first()[0] or 1))
 
 
 # ---------------------------------------------------------------- validity
@@ -183,7 +187,22 @@ STRICT_JSON = {
 _SYNTAX_PROBE = "struct<_unused_member:string,_syntax_error:string>"
 
 
-def with_validity(docs: DataFrame, doc: str = "doc", max_depth: int = MAX_DEPTH) -> DataFrame:
+def _object_syntax_ok(text: Column) -> Column:
+    opts = dict(STRICT_JSON, mode="PERMISSIVE", columnNameOfCorruptRecord="_syntax_error")
+    return F.from_json(text, _SYNTAX_PROBE, opts)["_syntax_error"].isNull()
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it. False for null.
+
+    In brackets it must count as one element. A stray closing bracket would end
+    that array early, so it must also be well-formed as an object's member.
+    """
+    one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(one_element & _object_syntax_ok(F.concat(F.lit('{"v":'), text, F.lit("}"))), F.lit(False))
+
+
+def with_validity(docs: DataFrame, doc: str = "doc", max_depth: int | None = None) -> DataFrame:
     """Add ``reason`` (null if valid) and ``_leaves`` (the leaves of a valid document, else null).
 
     Reasons, first that applies: 'invalid' (not one complete JSON value),
@@ -191,24 +210,25 @@ def with_validity(docs: DataFrame, doc: str = "doc", max_depth: int = MAX_DEPTH)
     'collision' (two leaves get the same path, e.g. a member "stats.hp" beside
     stats: {hp}). Three of Spark's readers decide it together:
 
-    - the array reader, on the text wrapped in brackets, checks that there is
-      exactly one value and nothing after it;
+    - the text is read as the only element of an array and as the only member
+      of an object, which fails unless it is exactly one value;
     - the variant parser is strict and refuses repeated member names;
     - the struct reader with strict options and a corrupt-record column says
       whether an object is well-formed JSON while skipping its members, so a
       document refused only for repeated names is told apart from bad syntax.
 
     The leaves are computed once per document and bound to a lambda variable
-    for the collision test, so the plan never repeats the flattening. A
-    document nested deeper than ``max_depth`` fails the job rather than being
-    cut short; ``max_nesting_depth`` measures what a catalog needs.
+    for the collision test, so the plan never repeats the flattening. As many
+    levels are flattened as the deepest document has; one scan measures that
+    first unless ``max_depth`` is given.
     """
+    if max_depth is None:
+        max_depth = max_nesting_depth(docs, doc)
     d = F.col(doc)
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), d, F.lit("]"))) == 1, F.lit(False))
+    one_value = is_one_json_value(d)
     strict = F.try_parse_json(d)
     checked = docs.withColumn("_one", one_value).withColumn("_strict", strict)
-    opts = dict(STRICT_JSON, mode="PERMISSIVE", columnNameOfCorruptRecord="_syntax_error")
-    object_syntax_ok = F.from_json(d, _SYNTAX_PROBE, opts)["_syntax_error"].isNull()
+    object_syntax_ok = _object_syntax_ok(d)
     array_syntax_ok = F.from_json(d, "array<string>", STRICT_JSON).isNotNull()
     refused = (
         F.when(object_syntax_ok, F.lit("duplicate_key"))
@@ -228,8 +248,14 @@ def with_validity(docs: DataFrame, doc: str = "doc", max_depth: int = MAX_DEPTH)
         reason = F.when(F.col("_pre").isNotNull(), F.col("_pre")).when(collide, F.lit("collision"))
         return F.struct(reason.alias("reason"), F.when(reason.isNull(), leaves).alias("leaves"))
 
-    bound = F.transform(F.array(F.when(F.col("_pre").isNull(), leaf_array(d, max_depth))), decide)
-    verdict = checked.withColumn("_v", F.element_at(bound, 1)).drop("_one", "_strict", "_pre")
+    nodes = F.when(F.col("_pre").isNull(), _root(d))
+    while max_depth > LEVELS_AT_ONCE:
+        # a generator keeps the optimizer from joining the steps into one huge expression
+        checked = checked.withColumn("_nodes", F.explode_outer(F.array(_deeper(nodes, LEVELS_AT_ONCE))))
+        nodes = F.col("_nodes")
+        max_depth -= LEVELS_AT_ONCE
+    bound = F.transform(F.array(_leaves_of(_deeper(nodes, max_depth))), decide)
+    verdict = checked.withColumn("_v", F.element_at(bound, 1)).drop("_one", "_strict", "_pre", "_nodes")
     cols = [c for c in verdict.columns if c != "_v"]
     return verdict.select(*cols, F.col("_v.reason").alias("reason"), F.col("_v.leaves").alias("_leaves"))
 

@@ -266,7 +266,7 @@ SELECT MIN(doc_id)::BIGINT AS first_doc_id, COUNT(*)::BIGINT AS copies FROM cata
 """
 
 
-def catalog_link_depth(spark: SparkSession, data_dir: str, max_rounds: int = 64) -> DataFrame:
+def catalog_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain root and depth of every creature, following evolution links backwards.
 
     Pointer jumping: each round replaces a node's ancestor by the ancestor's
@@ -296,9 +296,7 @@ def catalog_link_depth(spark: SparkSession, data_dir: str, max_rounds: int = 64)
     )
     state = cut_lineage(state)
     pending = state.filter(F.col("root").isNull()).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         look = state.select(F.col("node").alias("_n"), F.col("anc").alias("_anc"), F.col("dist").alias("_dist"), F.col("root").alias("_root"))
         step = state.join(look, state["anc"] == look["_n"], "left")
         open_row = F.col("root").isNull()

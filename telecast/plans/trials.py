@@ -23,7 +23,7 @@ def trial_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_trials(runs: DataFrame) -> DataFrame:
     """Each trial once (exact repeated reports dropped)."""
-    return runs.dropDuplicates(["trial_id"])
+    return runs.distinct()
 
 
 def trial_mean_run_length(spark: SparkSession, data_dir: str) -> DataFrame:

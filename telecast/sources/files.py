@@ -22,7 +22,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from telecast.functions.text import strip_and_split
-from telecast.operators.nested import STRICT_JSON
+from telecast.operators.nested import STRICT_JSON, is_one_json_value
 from telecast.sinks.files import CSV_OPTIONS
 
 
@@ -64,7 +64,7 @@ def scan_lines(spark: SparkSession, root: str, strip_cr: bool = True) -> DataFra
     before = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_start", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     lines = raw.join(offsets, ["_path", "_start"])
-    value = F.regexp_replace("value", "\r$", "") if strip_cr else F.col("value")
+    value = F.regexp_replace("value", r"\r\z", "") if strip_cr else F.col("value")
     return lines.select(
         _relative(spark, root).alias("file"),
         (F.col("_off") + F.col("_mid") - F.col("_first")).cast("long").alias("line_no"),
@@ -146,7 +146,7 @@ def scan_json_array(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
         .text(root, wholetext=True)
         .select(_relative(spark, root, "_metadata.file_path").alias("file"), "value")
     )
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1, F.lit(False))
+    one_value = is_one_json_value(F.col("value"))
     texts = F.from_json("value", "array<string>", STRICT_JSON)
     kinds = F.transform(F.from_json("value", "array<variant>"), lambda v: F.schema_of_variant(v).startswith("OBJECT"))
     checked = raw.select("file", "value", F.when(one_value, texts).alias("_t"), F.when(one_value, kinds).alias("_k"))

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -55,7 +55,8 @@ def read_committed(spark: SparkSession, sink: str, schema: StructType, before: i
     """All committed batches of a sink (or the empty table), optionally only those before a batch."""
     if not path_exists(spark, sink) or not _has_batches(spark, sink):
         return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", sink).parquet(sink)
+    fields = [f for f in schema.fields if f.name != "batch_id"]
+    df = spark.read.option("basePath", sink).schema(StructType([*fields, StructField("batch_id", IntegerType())])).parquet(sink)
     if before is not None:
         df = df.filter(df["batch_id"] < before)
     return df.select(*schema.fieldNames())
@@ -76,8 +77,8 @@ def latest_snapshot(spark: SparkSession, sink: str, schema: StructType) -> DataF
 
 
 def file_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files landing in a folder, read as a stream in arrival order."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files landing in a folder, read as a stream in arrival order, however old their time stamps are."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(landing)

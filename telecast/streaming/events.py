@@ -53,9 +53,12 @@ def dedup_events(spark: SparkSession, landing: str, sink: str, checkpoint: str,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         earliest = first_received(batch.select(*EVENT_COLUMNS), "event_id", "received_ts")
         earliest = earliest.withColumn("event_day", F.to_date("event_ts"))
-        seen = read_committed(batch.sparkSession, sink, _SEEN_SCHEMA, before=batch_id)
+        earliest = earliest.persist()
+        days = [r["event_day"] for r in earliest.select("event_day").distinct().collect()]
+        seen = read_committed(batch.sparkSession, sink, _SEEN_SCHEMA, before=batch_id).filter(F.col("event_day").isin(days))
         new = earliest.join(seen, ["event_day", "event_id"], "left_anti")
         commit_batch(new.select(*EVENT_COLUMNS, "event_day"), sink, batch_id, partition_by=["event_day"])
+        earliest.unpersist()
 
     run_until_caught_up(file_stream(spark, landing, EVENT_SCHEMA, files_per_batch), checkpoint, on_batch)
 
