@@ -397,3 +397,36 @@ PROGRAM_BAND_VIEWS_BY_WEEK_SQL = """
 SELECT CAST(date_trunc('week', event_ts) AS DATE) AS week_start, prog_code, COUNT(*)::BIGINT AS band_views
 FROM view_events WHERE prog_code IS NOT NULL AND event_time BETWEEN 200000 AND 230000 GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- viewers
+
+
+def viewer_band_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known viewer's views, evening share and most-viewed program (ties to the greatest code).
+
+    Rows are first counted per viewer and program, so a viewer with very many
+    rows is combined before the shuffle.
+    """
+    per_program = (
+        view_events(spark, data_dir)
+        .filter(F.col("viewer_id").isNotNull())
+        .groupBy("viewer_id", "prog_code")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce(_band(*EVENING), F.lit(False))).alias("band"))
+    )
+    top = F.max(F.when(F.col("prog_code").isNotNull(), F.struct("n", "prog_code")))
+    habits = per_program.groupBy("viewer_id").agg(F.sum("n").alias("views"), F.sum("band").alias("band_views"), top.alias("top"))
+    return habits.select(
+        "viewer_id", "views", "band_views", (F.col("band_views") / F.col("views")).alias("band_share"), F.col("top.prog_code").alias("top_program"), F.col("top.n").alias("top_views")
+    )
+
+
+VIEWER_BAND_HABITS_SQL = """
+WITH p AS (
+  SELECT viewer_id, prog_code, COUNT(*) AS n, COUNT(*) FILTER (event_time BETWEEN 200000 AND 230000) AS band
+  FROM view_events WHERE viewer_id IS NOT NULL GROUP BY ALL),
+t AS (SELECT * FROM p WHERE prog_code IS NOT NULL QUALIFY row_number() OVER (PARTITION BY viewer_id ORDER BY n DESC, prog_code DESC) = 1),
+v AS (SELECT viewer_id, SUM(n)::BIGINT AS views, SUM(band)::BIGINT AS band_views FROM p GROUP BY 1)
+SELECT v.viewer_id, views, band_views, band_views / views AS band_share, t.prog_code AS top_program, t.n AS top_views
+FROM v LEFT JOIN t USING (viewer_id)
+"""
