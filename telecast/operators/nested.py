@@ -3,11 +3,13 @@
 A document is flattened inside its own row, with no shuffle: the leaves are
 an ``array<struct<path, kind, text, in_array>>`` built one nesting level at
 a time with higher-order functions. Each level parses an open node twice
-with Spark's JSON reader, once into strings (which keeps numbers as written,
-such as ``21.0``, and gives nested values as compact JSON) and once into
-variants (which tells strings, numbers, booleans and nulls apart). Leaves
-pass through later levels unchanged. ``max_nesting_depth`` measures how many
-levels the documents need.
+with Spark's JSON reader, once into strings (which gives nested values as
+compact JSON) and once into variants (which tells strings, booleans and nulls
+apart). Leaves pass through later levels unchanged. ``max_nesting_depth``
+measures how many levels the documents need.
+
+The reader would write numbers anew (``12345678.9`` as ``1.23456789E7``), so
+they are put in quotes first, behind a marker that is taken off the leaves.
 
 Path rules: a top-level member's path is its name; an object member adds
 ``.name`` and an array element adds ``.i``. Objects and arrays are walked,
@@ -37,15 +39,38 @@ LEVELS_AT_ONCE = 8
 REJECT_REASONS = ("invalid", "not_object", "duplicate_key", "collision")
 
 
-def _kind_of(v: Column) -> Column:
+#: Stands before each number. Where a document has this character itself, _OWN follows it.
+_NUMBER, _OWN = "\u0001", "\u0002"
+_NEXT_NUMBER = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _with_marked_numbers(doc: Column) -> Column:
+    own = F.regexp_replace(doc, r"(?<!\\)((?:\\\\)*+)\\u0001", r"$1\\u0001\\u0002")
+    return F.regexp_replace(own, _NEXT_NUMBER, r'$1"\\u0001$2"')
+
+
+def _without_marks(text: Column) -> Column:
+    return F.replace(text, F.lit(_NUMBER + _OWN), F.lit(_NUMBER))
+
+
+def _as_written(kind: Column, text: Column) -> Column:
+    """A leaf's text without markers. In an array's JSON text they are escape sequences."""
+    array = F.regexp_replace(text, r'"\\u0001(-?[0-9][0-9.eE+-]*+)"', "$1")
+    return (
+        F.when(kind == "number", F.substr(text, F.lit(2)))
+        .when(kind == "array", F.replace(array, F.lit(r"\u0001\u0002"), F.lit(r"\u0001")))
+        .otherwise(_without_marks(text))
+    )
+
+
+def _kind_of(v: Column, text: Column) -> Column:
     def kind(s: Column) -> Column:
         return (
             F.when(s.isNull() | (s == "VOID"), F.lit("null"))
-            .when(s == "STRING", F.lit("string"))
+            .when(s == "STRING", F.when(text.rlike(f"^{_NUMBER}[^{_OWN}]"), F.lit("number")).otherwise(F.lit("string")))
             .when(s == "BOOLEAN", F.lit("boolean"))
             .when(s.startswith("OBJECT"), F.lit("object"))
             .when(s.startswith("ARRAY"), F.lit("array"))
-            .otherwise(F.lit("number"))
         )
 
     # only the head of the type name matters; bind it once instead of once per branch
@@ -68,13 +93,13 @@ def _children(n: Column) -> Column:
     members = F.zip_with(
         F.map_entries(F.from_json(n["text"], _MAP_TEXT)),
         F.map_values(F.from_json(n["text"], _MAP_VARIANT)),
-        lambda e, v: _node(F.concat_ws(".", n["path"], e["key"]), _kind_of(v), e["value"], False),
+        lambda e, v: _node(F.concat_ws(".", n["path"], _without_marks(e["key"])), _kind_of(v, e["value"]), e["value"], False),
     )
     elements = F.transform(
         F.zip_with(
             F.from_json(n["text"], _ARRAY_TEXT),
             F.from_json(n["text"], _ARRAY_VARIANT),
-            lambda t, v: F.struct(t.alias("t"), _kind_of(v).alias("k")),
+            lambda t, v: F.struct(t.alias("t"), _kind_of(v, t).alias("k")),
         ),
         lambda z, i: _node(F.concat_ws(".", n["path"], i.cast("string")), z["k"], z["t"], True),
     )
@@ -82,7 +107,7 @@ def _children(n: Column) -> Column:
 
 
 def _root(doc: Column) -> Column:
-    return F.array(_node(F.lit(None).cast("string"), F.lit("object"), doc, False))
+    return F.array(_node(F.lit(None).cast("string"), F.lit("object"), _with_marked_numbers(doc), False))
 
 
 def _deeper(nodes: Column, levels: int) -> Column:
@@ -113,7 +138,7 @@ def _as_leaf(n: Column) -> Column:
     return F.struct(
         n["path"].alias("path"),
         n["kind"].alias("kind"),
-        F.coalesce(n["text"], F.lit("")).alias("text"),
+        F.coalesce(_as_written(n["kind"], n["text"]), F.lit("")).alias("text"),
         n["in_array"].alias("in_array"),
     )
 

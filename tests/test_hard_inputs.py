@@ -54,3 +54,14 @@ def test_documents_of_any_depth(spark):
     rows = [(n, nested(n)) for n in (1, 9, 25)]
     leaves = with_validity(spark.createDataFrame(rows, "n int, doc string")).select("n", F.explode("_leaves.path").alias("path")).collect()
     assert {(r.n, r.path) for r in leaves} == {(n, p) for n, _ in rows for p in ("s", ".".join("a" * n))}
+
+
+def test_numbers_keep_their_text(spark):
+    doc = r'''{"a":12345678.9,"b": 0.0001 ,"c":-0.12345678901234567890,"d":[1.50,[1e7,"\"5",-2,"\u00017"]],
+        "e":"7, 8","\u0001f":"\u00019","g":"\\u00019","h":{"i":1E+2,"j":"-3"},"k":true,"l":null,"m":"","n":123456789012345678901234567890}'''
+    got = spark.createDataFrame([(doc,)], "doc string").transform(with_validity).select(F.explode("_leaves").alias("l")).select("l.*").collect()
+    numbers = {"a": "12345678.9", "b": "0.0001", "c": "-0.12345678901234567890", "d.0": "1.50", "h.i": "1E+2", "n": "123456789012345678901234567890"}
+    strings = {"e": "7, 8", "\x01f": "\x019", "g": "\\u00019", "h.j": "-3", "m": ""}
+    assert {r.path: r.text for r in got if r.kind == "number"} == numbers
+    assert {r.path: r.text for r in got if r.kind == "string"} == strings
+    assert {(r.path, r.kind, r.text) for r in got if r.kind not in ("number", "string")} == {("d.1", "array", r'[1e7,"\"5",-2,"\u00017"]'), ("k", "boolean", "true"), ("l", "null", "")}
