@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from telecast.functions.text import html_row, strip_and_split
 from telecast.operators.ordering import row_at, stride_sample
 from telecast.session import read_table, work_path
-from telecast.sinks.files import write_html_pages
+from telecast.sinks.files import write_html_pages, write_parquet
+from telecast.sources.files import scan_lines
 
 PAGE_HEAD = '<html>\n<head>\n<title>TSV to HTML</title>\n</head>\n<body>\n<table border="1">\n'
 PAGE_TAIL = "</table>\n</body>\n</html>"
@@ -70,6 +71,13 @@ def report_html_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages
 
 
+def preview_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, html): a small HTML page for each tab-separated file of a folder, also written as a table."""
+    pages = html_preview(scan_lines(spark, folder))
+    path = write_parquet(pages, work_path(spark, "preview_files"))
+    return spark.read.schema(pages.schema).parquet(path)
+
+
 REPORT_HTML_PREVIEW_SQL = f"""
 SELECT file, '<html>' || chr(10) || '<head>' || chr(10) || '<title>TSV to HTML</title>' || chr(10) || '</head>' || chr(10)
        || '<body>' || chr(10) || '<table border="1">' || chr(10)

@@ -13,7 +13,7 @@ one-row winner of a top-1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telecast.functions.text import json_string
@@ -430,3 +430,91 @@ v AS (SELECT viewer_id, SUM(n)::BIGINT AS views, SUM(band)::BIGINT AS band_views
 SELECT v.viewer_id, views, band_views, band_views / views AS band_share, t.prog_code AS top_program, t.n AS top_views
 FROM v LEFT JOIN t USING (viewer_id)
 """
+
+
+# ---------------------------------------------------------------- how viewers move and come back
+
+
+def known_views(views: DataFrame) -> DataFrame:
+    """Each view of a known viewer once: copies and re-sent events have the same viewer, time and program."""
+    return views.filter(F.col("viewer_id").isNotNull()).select("viewer_id", "event_ts", "prog_code").distinct()
+
+
+def program_audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each program's audience goes next on the same day: to which program, or away (null)."""
+    views = known_views(view_events(spark, data_dir)).filter(F.col("prog_code").isNotNull())
+    day = Window.partitionBy("viewer_id", F.to_date("event_ts")).orderBy("event_ts", "prog_code")
+    moves = views.select(F.col("prog_code").alias("from_program"), F.lead("prog_code").over(day).alias("to_program"))
+    counts = moves.groupBy("from_program", "to_program").agg(F.count(F.lit(1)).alias("moves"))
+    total = counts.groupBy("from_program").agg(F.sum("moves").alias("_all"))
+    return counts.join(total, "from_program").select("from_program", "to_program", "moves", (F.col("moves") / F.col("_all")).alias("share"))
+
+
+PROGRAM_AUDIENCE_FLOW_SQL = """
+WITH v AS (SELECT DISTINCT viewer_id, event_ts, prog_code FROM view_events WHERE viewer_id IS NOT NULL AND prog_code IS NOT NULL),
+m AS (SELECT prog_code AS from_program, lead(prog_code) OVER (PARTITION BY viewer_id, CAST(event_ts AS DATE) ORDER BY event_ts, prog_code) AS to_program FROM v)
+SELECT from_program, to_program, COUNT(*)::BIGINT AS moves, COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY from_program) AS share
+FROM m GROUP BY from_program, to_program
+"""
+
+
+def sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Viewing sessions: runs of one viewer's views with no gap longer than ``gap_minutes``.
+
+    Views are put in order hour by hour, so that a viewer with a large share of
+    all rows is spread over many tasks. What crosses an hour's start, the last
+    view and the last session start before it, comes from a table with one row
+    per viewer and hour.
+    """
+    hourly = known_views(views).withColumn("_hour", F.date_trunc("hour", "event_ts"))
+    by_hour, by_viewer = ["viewer_id", "_hour"], Window.partitionBy("viewer_id").orderBy("_hour")
+    last_view = hourly.groupBy(*by_hour).agg(F.max("event_ts").alias("_last"))
+    before_hour = last_view.select(*by_hour, F.lag("_last").over(by_viewer).alias("_before"))
+    in_hour = Window.partitionBy(*by_hour).orderBy("event_ts")
+    previous = F.coalesce(F.lag("event_ts").over(in_hour), F.col("_before"))
+    apart = F.timestamp_diff("MICROSECOND", previous, F.col("event_ts")) > gap_minutes * 60_000_000
+    marked = hourly.join(before_hour, by_hour).withColumn("_start", F.when(previous.isNull() | apart, F.col("event_ts")))
+    last_start = marked.groupBy(*by_hour).agg(F.max("_start").alias("_last"))
+    running = F.max("_last").over(by_viewer.rowsBetween(Window.unboundedPreceding, -1))
+    open_session = last_start.select(*by_hour, running.alias("_open"))
+    started = F.coalesce(F.max("_start").over(in_hour), F.col("_open"))
+    return (
+        marked.join(open_session, by_hour)
+        .select("viewer_id", started.alias("session_start"), "event_ts", "prog_code")
+        .groupBy("viewer_id", "session_start")
+        .agg(F.max("event_ts").alias("session_end"), F.count(F.lit(1)).alias("views"), F.count_distinct("prog_code").alias("programs"))
+    )
+
+
+def viewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known viewer's sessions: when they start and end, how many views and programs they hold."""
+    return sessions(view_events(spark, data_dir))
+
+
+VIEWER_SESSIONS_SQL = """
+WITH v AS (SELECT DISTINCT viewer_id, event_ts, prog_code FROM view_events WHERE viewer_id IS NOT NULL),
+p AS (SELECT *, lag(event_ts) OVER (PARTITION BY viewer_id ORDER BY event_ts) AS previous FROM v),
+s AS (SELECT *, MAX(CASE WHEN previous IS NULL OR event_ts - previous > INTERVAL 30 MINUTE THEN event_ts END)
+      OVER (PARTITION BY viewer_id ORDER BY event_ts) AS session_start FROM p)
+SELECT viewer_id, session_start, MAX(event_ts) AS session_end, COUNT(*)::BIGINT AS views, COUNT(DISTINCT prog_code)::BIGINT AS programs
+FROM s GROUP BY viewer_id, session_start
+"""
+
+
+def viewer_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week in which viewers first watched, how many of them watch in that and each later week."""
+    week = F.to_date(F.date_trunc("week", "event_ts")).alias("week")
+    active = view_events(spark, data_dir).filter(F.col("viewer_id").isNotNull()).select("viewer_id", week).distinct()
+    first = F.min("week").over(Window.partitionBy("viewer_id")).alias("cohort_week")
+    counts = active.select(first, "week").groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("viewers"))
+    size = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("viewers"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("viewers") / F.col("cohort_size"))
+
+
+VIEWER_WEEKLY_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT viewer_id, CAST(date_trunc('week', event_ts) AS DATE) AS week FROM view_events WHERE viewer_id IS NOT NULL),
+c AS (SELECT viewer_id, MIN(week) AS cohort_week FROM a GROUP BY viewer_id),
+n AS (SELECT cohort_week, COUNT(*)::BIGINT AS cohort_size FROM c GROUP BY cohort_week)
+SELECT cohort_week, week, COUNT(*)::BIGINT AS viewers, cohort_size, COUNT(*) / cohort_size AS share
+FROM a JOIN c USING (viewer_id) JOIN n USING (cohort_week) GROUP BY cohort_week, week, cohort_size
+"""

@@ -35,9 +35,11 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 def _relative(spark: SparkSession, root: str, col: str = "_path"):
     prefix = _qualified(spark, root)
-    # file paths in the metadata column are URIs; compare without the scheme's extra slashes
+    # file paths in the metadata column are URIs, where a plus sign stands for itself;
+    # compare without the scheme's extra slashes
+    path = F.url_decode(F.replace(F.col(col), F.lit("+"), F.lit("%2B")))
     bare = prefix.split(":", 1)[1].lstrip("/") if ":" in prefix else prefix.lstrip("/")
-    return F.regexp_replace(F.regexp_replace(F.col(col), r"^[a-zA-Z]+:/*", ""), "^" + _quote(bare) + "/?", "")
+    return F.regexp_replace(F.regexp_replace(path, r"^[a-zA-Z]+:/*", ""), "^" + _quote(bare) + "/?", "")
 
 
 def _quote(text: str) -> str:

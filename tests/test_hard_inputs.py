@@ -11,6 +11,7 @@ from telecast.operators.lines import classify_schedule_lines
 from telecast.operators.nested import with_validity
 from telecast.plans.schedule import ingest_lines
 from telecast.session import work_path
+from telecast.sources.files import scan_lines
 
 LINES = "file string, line_no long, value string"
 
@@ -65,3 +66,10 @@ def test_numbers_keep_their_text(spark):
     assert {r.path: r.text for r in got if r.kind == "number"} == numbers
     assert {r.path: r.text for r in got if r.kind == "string"} == strings
     assert {(r.path, r.kind, r.text) for r in got if r.kind not in ("number", "string")} == {("d.1", "array", r'[1e7,"\"5",-2,"\u00017"]'), ("k", "boolean", "true"), ("l", "null", "")}
+
+
+def test_file_names_come_back_unchanged(spark, tmp_path):
+    names = ["a b.txt", "a+b.txt", "a%20b.txt", "é.txt"]
+    for name in names:
+        (tmp_path / name).write_text("x\r\r\n")
+    assert {tuple(r) for r in scan_lines(spark, str(tmp_path)).collect()} == {(n, 0, "x\r") for n in names}
