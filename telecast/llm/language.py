@@ -208,8 +208,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_known_languages(documents: DataFrame, least_score: float = 0.5) -> DataFrame:
     """Drop documents whose language cannot be told: texts without letters, and predictions under `least_score`.
 
-    Learns from the documents' own lang column. Columns stay as they are.
+    Learns from the documents' own lang column. If that names no language, there
+    is nothing to learn from, and every document with a letter stays. Columns
+    stay as they are.
     """
     model = fit(documents)
+    if not set(model.languages) - {UNDETERMINED}:
+        return documents.filter(F.col("text").rlike(r"\p{L}"))
     marked = documents.select(F.struct("*").alias("row"), predicted(model).alias("p"))
     return marked.filter((F.col("p.lang_pred") != UNDETERMINED) & (F.col("p.score") >= least_score)).select("row.*")
