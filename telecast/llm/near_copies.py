@@ -3,8 +3,9 @@
 Each text gets a ProbMinHash sketch. Every distinct shingle sends arrivals to
 random registers as a Poisson process whose rate is the shingle's weight, and
 a register keeps the shingle that came first. A process stops as soon as its
-next arrival is later than all registers. Two sketches agree in a register as
-often as the texts are alike. Texts that agree in a whole band of registers
+next arrival is later than all registers. All shingles weigh the same, however
+often a text repeats them, so two sketches agree in a register as often as the
+texts' shingle sets are alike. Texts that agree in a whole band of registers
 become candidates and are compared by their full shingle sets.
 
 A group of thousands of near copies is not compared pair by pair: in each band
@@ -70,8 +71,8 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, data, offsets in blocks(batch.column("text")):
             n = last - first
             rows, words = word_hashes(data, offsets)
-            at, shingles, counts = distinct_shingles(rows, words)
-            registers = sketch(at, shingles, counts.astype(np.float64), n, BANDS * REGISTERS).reshape(n, BANDS, REGISTERS)
+            at, shingles, _ = distinct_shingles(rows, words)
+            registers = sketch(at, shingles, np.ones(len(at)), n, BANDS * REGISTERS).reshape(n, BANDS, REGISTERS)
             bands = np.zeros((n, BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
             for i in range(REGISTERS):
                 bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + registers[:, :, i])
