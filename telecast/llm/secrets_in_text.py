@@ -3,9 +3,11 @@
 Three plain patterns find assigned values, access keys and long hexadecimal
 strings. Other strings near words such as "key" or "credential" are judged by
 novelty: zstandard, primed with the text around a string and with common
-identifiers, compresses it, and what it adds in bytes is compared with its
-length. Words and names repeat their surroundings and shrink; random strings
-do not, and are reported.
+identifiers, compresses it, and what it adds in bytes is compared with what a
+random string of the same letters needs. Words and names repeat their
+surroundings and shrink; random strings do not, and are reported. Other copies
+of a string do not count as surroundings, so a key written twice is found twice.
+Private keys between BEGIN and END lines are reported whole.
 """
 
 from __future__ import annotations
@@ -33,8 +35,16 @@ SENSITIVE = re.compile(r"passw|secret|token|api[_ -]?key|private[_ -]?key|creden
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{16,}")
 #: How far around a sensitive word to look for candidates, and how much text around a candidate primes the compressor.
 NEAR, AROUND = 80, 2_000
-#: Least marginal bytes per character: random base64 needs 0.75, text and names far less.
-NOVELTY = 0.7
+#: Least marginal bytes per character, as a share of what a random string of the same alphabet needs; text and names need far less.
+NOVELTY = 0.93
+#: Alphabets of keys and the bits that each character holds; any other string counts as base64, with 6.
+ALPHABETS = ((re.compile(r"[0-9A-F-]+|[0-9a-f-]+"), 4.0), (re.compile(r"[0-9A-Z=-]+|[0-9a-z=-]+"), 5.0))
+#: Where a private key begins, and the next line of that kind.
+KEY_BEGIN = re.compile(r"-{4,5}\x20?BEGIN\x20[A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?\x20?-{4,5}")
+KEY_MARK = re.compile(r"-{4,5}\x20?(BEGIN|END)\x20[A-Z0-9\x20]+-{4,5}")
+KEY_RUN = re.compile(r"[A-Za-z0-9+/=]{16,}")
+#: Lines of a key without an end: headers and long runs, then a rest that is padded or ends the text. Line ends may be written as \n.
+KEY_LINES = re.compile(r"""(?:(?:[\s"',>#*|]|\\[nr])*+(?:[A-Za-z-]+:\x20[^\n\\]*(?:\n|\\n)|[A-Za-z0-9+/=]{16,}+))++(?:(?:[\s"',>#*|]|\\[nr])*+[A-Za-z0-9+/]{1,15}+(?:=+|\Z))?""")
 #: Names that are common in code and settings, with the usual ways to join their parts.
 IDENTIFIERS = """
 access account address admin amount application argument array attribute author base64 boolean buffer button cache callback category change character
@@ -67,6 +77,28 @@ def base_spans(text: str) -> list[Span]:
     return spans
 
 
+def key_spans(text: str) -> list[Span]:
+    """Private keys from their BEGIN line to their END line, or to the last line of the key if that is missing."""
+    spans: list[Span] = []
+    for begin in KEY_BEGIN.finditer(text) if "PRIVATE KEY" in text else ():
+        mark = KEY_MARK.search(text, begin.end())
+        if mark and mark[1] == "END" and 2 * sum(len(run) for run in KEY_RUN.findall(text, begin.end(), mark.start())) >= mark.start() - begin.end():
+            spans.append(Span(NOVEL, begin.start(), mark.end(), begin.start()))
+        elif (lines := KEY_LINES.match(text, begin.end())) and KEY_RUN.search(lines[0]):
+            spans.append(Span(NOVEL, begin.start(), lines.end(), begin.start()))
+    return spans
+
+
+def without_copies(around: str, candidate: str) -> str:
+    """The text with blanks in place of the candidate, so that all else keeps its place."""
+    return around.replace(candidate, " " * len(candidate))
+
+
+def least_bytes(candidate: str) -> float:
+    """Marginal bytes from which a string counts as random."""
+    return NOVELTY * len(candidate) * next((bits for alphabet, bits in ALPHABETS if alphabet.fullmatch(candidate)), 6.0) / 8
+
+
 def marginal_bytes(candidate: str, before: str, after: str) -> int:
     """Bytes that the candidate adds to its surroundings when compressed, without the frame's fixed part."""
     primer = zstandard.ZstdCompressionDict(PRIMER + after.encode(errors="replace") + before.encode(errors="replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -89,9 +121,26 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
             if start < m.start() and spans and spans[-1].end > start or any(a < end and start < b for a, b in taken):
                 continue
             candidate = text[start:end]
-            if any(c.isdigit() for c in candidate) and any(c.isalpha() for c in candidate) and marginal_bytes(candidate, text[max(0, start - AROUND) : start], text[end : end + AROUND]) >= NOVELTY * len(candidate):
-                spans.append(Span(NOVEL, start, end, start))
-    return spans
+            if any(c.isdigit() for c in candidate) and any(c.isalpha() for c in candidate):
+                # copies that the edge of the surroundings would cut are read whole
+                reach = AROUND + len(candidate)
+                before = without_copies(text[max(0, start - reach) : start], candidate)[-AROUND:]
+                after = without_copies(text[end : end + reach], candidate)[:AROUND]
+                if marginal_bytes(candidate, before, after) >= least_bytes(candidate):
+                    spans.append(Span(NOVEL, start, end, start))
+    return spans + further_copies(text, spans, taken)
+
+
+def further_copies(text: str, spans: list[Span], taken: list[tuple[int, int]]) -> list[Span]:
+    """The same strings elsewhere in the text, alone or assigned to a name, where no sensitive word is near."""
+    secrets = {text[s.start : s.end] for s in spans}
+    known = {s.start for s in spans}
+    copies = []
+    for m in CANDIDATE.finditer(text) if secrets else ():
+        start = m.start() if m[0] in secrets else m.end() - len(m[0].partition("=")[2])
+        if text[start : m.end()] in secrets and start not in known and not any(a < m.end() and start < b for a, b in taken):
+            copies.append(Span(NOVEL, start, m.end(), start))
+    return copies
 
 
 def in_order(spans: list[Span]) -> list[Span]:
@@ -100,7 +149,7 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 def find_secrets(text: str) -> list[Span]:
     """All secrets of a text, by start, then kind."""
-    spans = base_spans(text)
+    spans = base_spans(text) + key_spans(text)
     return in_order(spans + novel_spans(text, spans))
 
 
