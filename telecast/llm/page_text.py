@@ -4,10 +4,10 @@ A page is read as a stream of text slots, each with the block elements around
 it. Slots that follow each other with the same surroundings are one repeated
 group. The streams of a host's pages are aligned one after the other into one
 wrapper, a regular expression without unions: what only some pages have becomes
-an optional group, what repeats a repeated one. For each slot the wrapper keeps
-how much text it holds, how much of that is links, and whether it says the same
-on every page. From this follows which slots hold the article; their text is
-then taken from every page.
+an optional group, what repeats a repeated one. For each position the wrapper
+keeps how much text it holds, how much of that is links, and which texts most
+pages repeat there. Each page is then matched against the wrapper, and its
+article is what varies, inside its article element if it has one.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
+from itertools import islice
 from zlib import crc32
 
 import pandas as pd
@@ -51,6 +53,8 @@ SURROUNDING_NAME = re.compile(
     re.IGNORECASE,
 )
 ARTICLE = re.compile(r"^(?:article|main)\b|[.\s](?:article|main|article-?body|post-?content|entry-?content|main-?content)(?:$|\s)", re.IGNORECASE)
+#: Texts counted at each position. One on more than a 256th of the blocks there is never lost from the count.
+COUNTED_TEXTS = 256
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
 
@@ -91,11 +95,11 @@ def slots(page: str) -> Iterator[tuple[str, str, int]]:
         yield found
 
 
-def folded(names: list[str]) -> list[tuple[tuple[str, ...], bool]]:
-    """The stream with neighbouring repeats of one to three slots folded into groups marked as repeated."""
-    items = [((n,), False) for n in names]
+def folded(names: list[str]) -> list[tuple[tuple[str, ...], bool, int]]:
+    """The stream with neighbouring repeats of one to three slots folded into groups: names, whether it repeats, and slots covered."""
+    items = [((n,), False, 1) for n in names]
     for width in (1, 2, 3):
-        out: list[tuple[tuple[str, ...], bool]] = []
+        out: list[tuple[tuple[str, ...], bool, int]] = []
         i = 0
         while i < len(items):
             group = items[i : i + width]
@@ -103,7 +107,7 @@ def folded(names: list[str]) -> list[tuple[tuple[str, ...], bool]]:
             while len(group) == width and [g[0] for g in items[end : end + width]] == [g[0] for g in group]:
                 end += width
             if end > i + width:
-                out.append((tuple(n for g in group for n in g[0]), True))
+                out.append((tuple(n for g in group for n in g[0]), True, sum(g[2] for g in items[i:end])))
                 i = end
             else:
                 out.append(items[i])
@@ -112,68 +116,129 @@ def folded(names: list[str]) -> list[tuple[tuple[str, ...], bool]]:
     return items
 
 
+def digest(text: str) -> str:
+    return f"{crc32(text.encode(errors='replace')):x}"
+
+
 class Wrapper:
-    """`items`: groups of slots in order, each with its flags (repeated, optional); `facts`: what each slot holds."""
+    """`items`: groups of slots in order, each with its flags (repeated, optional) and facts.
 
-    def __init__(self, items: list | None = None, facts: dict | None = None, pages: int = 0):
-        self.items, self.facts, self.pages = items or [], facts or {}, pages
+    The facts tell for each slot of the group on how many pages it is, its
+    characters, those inside links, and the pages of its most common texts.
+    """
+
+    def __init__(self, items: list | None = None, pages: int = 0):
+        self.items, self.pages = items or [], pages
 
     @classmethod
     def of_page(cls, page: str) -> Wrapper:
         found = list(slots(page))
-        facts: dict[str, list[int]] = {}
-        for name, text, linked in found:
-            fact = facts.setdefault(name, [0, 0, 0, 1])
-            fact[0] += len(text)
-            fact[1] += linked
-            fact[2] = crc32(text.encode(errors="replace"), fact[2])
-        return cls([[list(group), repeated, False] for group, repeated in folded([f[0] for f in found])], facts, 1)
+        rest, items = iter(found), []
+        for group, repeated, covered in folded([f[0] for f in found]):
+            facts: dict[str, list] = {}
+            for name, text, linked in islice(rest, covered):
+                fact = facts.setdefault(name, [1, 0, 0, {}])
+                fact[1] += len(text)
+                fact[2] += linked
+                fact[3][digest(text)] = 1
+            items.append([group, repeated, False, facts])
+        return cls(items, 1)
 
     def align(self, other: Wrapper) -> Wrapper:
-        """One wrapper for the pages of both."""
-        mine, theirs = [tuple(i[0]) for i in self.items], [tuple(i[0]) for i in other.items]
+        """One wrapper for the pages of both, which are used up."""
+        if not self.pages or not other.pages:
+            return self if self.pages else other
+        mine, theirs = [i[0] for i in self.items], [i[0] for i in other.items]
         if mine == theirs:
-            items = [[a[0], a[1] or b[1], a[2] or b[2]] for a, b in zip(self.items, other.items)]
+            items = [joined(a, b) for a, b in zip(self.items, other.items)]
         else:
             items = []
             for same, a, b, c, d in SequenceMatcher(None, mine, theirs, autojunk=False).get_opcodes():
                 if same == "equal":
-                    items += [[x[0], x[1] or y[1], x[2] or y[2]] for x, y in zip(self.items[a:b], other.items[c:d])]
+                    items += [joined(x, y) for x, y in zip(self.items[a:b], other.items[c:d])]
                     continue
                 optional: dict[tuple, list] = {}
-                for group, repeated, _ in self.items[a:b] + other.items[c:d]:
-                    known = optional.setdefault(tuple(group), [group, repeated, True])
-                    known[1] = known[1] or repeated
+                for item in self.items[a:b] + other.items[c:d]:
+                    item[2] = True
+                    optional[item[0]] = joined(optional[item[0]], item) if item[0] in optional else item
                 items += optional.values()
-            if not self.pages or not other.pages:
-                items = self.items or other.items
-        facts = {k: list(v) for k, v in self.facts.items()}
-        for name, (size, linked, digest, same) in other.facts.items():
-            fact = facts.setdefault(name, [0, 0, digest, 1])
-            facts[name] = [fact[0] + size, fact[1] + linked, digest, int(fact[3] and same and fact[2] == digest)]
-        return Wrapper(items, facts, self.pages + other.pages)
-
-    def content(self) -> list[str]:
-        """The slots that hold the article: those in an article element, if any page has text there;
-        else all that are neither mostly links nor the same on each of three or more pages."""
-        used = {name for group, _, _ in self.items for name in group}
-        free = [n for n in sorted(used) if not is_surrounding(n)]
-        article = [n for n in free if any(ARTICLE.search(part) for part in n.split("/"))]
-        varied = [n for n in free if self.facts[n][1] * 2 <= self.facts[n][0] and not (self.pages >= 3 and self.facts[n][3])]
-        return article or varied or free
-
-    def expression(self) -> str:
-        """The wrapper written as a regular expression over slots."""
-        return " ".join(f"({' '.join(g)}){'*' if r and o else '+' if r else '?' if o else ''}" for g, r, o in self.items)
+        return Wrapper(items, self.pages + other.pages)
+
+    def settled(self) -> Wrapper:
+        """The wrapper with only those texts that three or more pages, and half of those with the slot, have at a position."""
+        for *_, facts in self.items:
+            for fact in facts.values():
+                fact[3] = {text: n for text, n in fact[3].items() if n >= 3 and n * 2 >= fact[0]}
+        return self
+
+    def matched(self, groups: tuple[tuple[str, ...], ...]) -> list[dict]:
+        """The facts of the position that each group of a page has in the wrapper."""
+        mine = [i[0] for i in self.items]
+        anywhere = {group: item[3] for group, item in zip(reversed(mine), reversed(self.items))}
+        out: list[dict] = []
+        for same, a, b, c, d in SequenceMatcher(None, mine, groups, autojunk=False).get_opcodes():
+            if same == "equal":
+                out += [item[3] for item in self.items[a:b]]
+            else:
+                here = {item[0]: item[3] for item in self.items[a:b]}
+                out += [here.get(group) or anywhere.get(group, {}) for group in groups[c:d]]
+        return out
+
+    def article(self, page: str, known: dict) -> list[str]:
+        """The blocks of the page's article: what varies in its article element, or on the page if it has none.
+
+        If nothing varies there, all of it counts. `known` keeps matches for pages built alike.
+        """
+        found = list(slots(page))
+        folds = folded([f[0] for f in found])
+        groups = tuple(f[0] for f in folds)
+        if groups not in known:
+            known[groups] = self.matched(groups)
+        rest, free = iter(found), []
+        for (_, _, covered), facts in zip(folds, known[groups]):
+            for name, text, _ in islice(rest, covered):
+                if not is_surrounding(name):
+                    _, size, linked, fixed = facts.get(name, (0, 0, 0, ()))
+                    free.append((text, in_article(name), digest(text) not in fixed, linked * 2 <= size))
+        article = [(text, varies) for text, inside, varies, _ in free if inside]
+        chosen = article or [(text, varies and plain) for text, _, varies, plain in free]
+        return [text for text, varies in chosen if varies] or [text for text, _ in chosen]
 
     def dumps(self) -> str:
-        return json.dumps([self.items, self.facts, self.pages], separators=(",", ":"))
+        return json.dumps([self.items, self.pages], separators=(",", ":"))
 
     @classmethod
     def loads(cls, text: str) -> Wrapper:
-        return cls(*json.loads(text))
+        items, pages = json.loads(text)
+        return cls([[tuple(group), *rest] for group, *rest in items], pages)
+
 
+def joined(item: list, other: list) -> list:
+    """The first item with the flags and facts of both."""
+    item[1], item[2] = item[1] or other[1], item[2] or other[2]
+    for name, (pages, size, linked, texts) in other[3].items():
+        fact = item[3].setdefault(name, [0, 0, 0, {}])
+        fact[0] += pages
+        fact[1] += size
+        fact[2] += linked
+        for text, n in texts.items():
+            fact[3][text] = fact[3].get(text, 0) + n
+        if len(fact[3]) > 2 * COUNTED_TEXTS:
+            least = sorted(fact[3].values(), reverse=True)[COUNTED_TEXTS]
+            fact[3] = {text: n - least for text, n in fact[3].items() if n > least}
+    return item
 
+
+def is_article(part: str) -> bool:
+    return bool(ARTICLE.search(part))
+
+
+@lru_cache(maxsize=1 << 14)
+def in_article(name: str) -> bool:
+    return any(map(is_article, name.split("/")))
+
+
+@lru_cache(maxsize=1 << 14)
 def is_surrounding(name: str) -> bool:
     """Whether a slot lies in a menu, footer, form, advert or the like. A header counts unless it is an article's own."""
     inside = False
@@ -181,7 +246,7 @@ def is_surrounding(name: str) -> bool:
         element, _, labels = part.partition(".")
         if element in SURROUNDINGS or SURROUNDING_NAME.search(labels) or element == "header" and not inside:
             return True
-        inside = inside or bool(ARTICLE.search(part))
+        inside = inside or is_article(part)
     return False
 
 
@@ -201,15 +266,21 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
                 known[host] = known[host].align(wrapper) if host in known else wrapper
         yield pa.RecordBatch.from_pydict({"host": pa.array(known, pa.string()), "wrapper": pa.array([w.dumps() for w in known.values()], pa.string())})
 
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        merged = Wrapper()
+    def merged(rows: pd.DataFrame) -> Wrapper:
+        whole = Wrapper()
         for text in sorted(rows["wrapper"]):
-            merged = merged.align(Wrapper.loads(text))
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [merged.dumps()]})
+            whole = whole.align(Wrapper.loads(text))
+        return whole
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [merged(rows).dumps()]})
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [merged(rows).settled().dumps()]})
 
     partial = pages.select("host", "html").mapInArrow(align, "host string, wrapper string")
     grouped = partial.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64))).applyInPandas(merge, "host string, wrapper string")
-    return grouped.groupBy("host").applyInPandas(merge, "host string, wrapper string")
+    return grouped.groupBy("host").applyInPandas(settle, "host string, wrapper string")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -224,8 +295,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def article(html_texts: pd.Series, wrapper: pd.Series) -> pd.Series:
-        content = {w: frozenset(Wrapper.loads(w).content()) for w in wrapper.unique()}
-        return pd.Series(["\n".join(text for name, text, _ in slots(page) if name in content[w]) for page, w in zip(html_texts, wrapper)])
+        wrappers = {w: (Wrapper.loads(w), {}) for w in wrapper.unique()}
+        return pd.Series(["\n".join(wrappers[w][0].article(page, wrappers[w][1])) for page, w in zip(html_texts, wrapper)])
 
     return hosted.join(wrappers, "host").select("page.*", article("html", "wrapper").alias("text"))
 
