@@ -53,6 +53,8 @@ SURROUNDING_NAME = re.compile(
     re.IGNORECASE,
 )
 ARTICLE = re.compile(r"^(?:article|main)\b|[.\s](?:article|main|article-?body|post-?content|entry-?content|main-?content)(?:$|\s)", re.IGNORECASE)
+#: Elements whose names say what the page has, not what the element is for.
+WHOLE_PAGE = frozenset("html body".split())
 #: Texts counted at each position. One on more than a 256th of the blocks there is never lost from the count.
 COUNTED_TEXTS = 256
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
@@ -230,7 +232,7 @@ def joined(item: list, other: list) -> list:
 
 
 def is_article(part: str) -> bool:
-    return bool(ARTICLE.search(part))
+    return part.partition(".")[0] not in WHOLE_PAGE and bool(ARTICLE.search(part))
 
 
 @lru_cache(maxsize=1 << 14)
@@ -244,7 +246,8 @@ def is_surrounding(name: str) -> bool:
     inside = False
     for part in name.split("/"):
         element, _, labels = part.partition(".")
-        if element in SURROUNDINGS or SURROUNDING_NAME.search(labels) or element == "header" and not inside:
+        named = element not in WHOLE_PAGE and element not in ("main", "article") and SURROUNDING_NAME.search(labels)
+        if element in SURROUNDINGS or named or element == "header" and not inside:
             return True
         inside = inside or is_article(part)
     return False
