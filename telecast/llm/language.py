@@ -136,12 +136,12 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     """Learn from columns text and lang; rows with a null in either are left out.
 
     The rarity of n-grams comes from every row. The regression learns from
-    about `per_language` rows of each language, chosen by a hash of the text;
-    a fifth of them only set the temperature.
+    about `per_language` different texts of each language, chosen by a hash of
+    the text; a fifth of them only set the temperature.
     """
     labelled = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     spread = F.xxhash64("text", F.lit(7))
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy("lang").collect()}
+    sizes = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct(spread).alias("texts")).collect()}
     languages = sorted(sizes)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +161,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
         return LanguageModel([], rarity)
 
     share = F.create_map(*[x for lang, size in sizes.items() for x in (F.lit(lang), F.lit(min(1.0, per_language / size)))])
-    chosen = labelled.withColumn("spread", spread).filter((F.pmod("spread", F.lit(1_000_000)) / 1_000_000) < F.element_at(share, F.col("lang")))
+    chosen = labelled.withColumn("spread", spread).filter((F.pmod("spread", F.lit(1_000_000)) / 1_000_000) < F.element_at(share, F.col("lang"))).distinct()
 
     @F.pandas_udf("places binary, counts binary")
     def counts_of(texts: pd.Series) -> pd.DataFrame:
