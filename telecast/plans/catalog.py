@@ -193,10 +193,10 @@ def aligned_report(valid: DataFrame) -> DataFrame:
 
 
 def catalog_aligned_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten, prune, order, widen and pad the catalog into one report file.
+    """Flatten, prune, order, widen and pad the catalog into one report.
 
-    Invalid documents are quarantined; the report is written as one text file
-    with one header line, in row order.
+    Invalid documents are quarantined; the report is written as text part files
+    in row order, with one header line at the start.
     """
     checked = checked_table(spark, data_dir)
     write_parquet(rejected_docs(checked), work_path(spark, "catalog_quarantine"))

@@ -6,9 +6,9 @@ from telecast.sinks.files import (
     write_csv,
     write_html_pages,
     write_keyed_lines,
+    write_ordered_text,
     write_parquet,
     write_text_lines,
-    write_single_text_file,
 )
 
 __all__ = [
@@ -17,7 +17,7 @@ __all__ = [
     "write_csv",
     "write_html_pages",
     "write_keyed_lines",
+    "write_ordered_text",
     "write_parquet",
     "write_text_lines",
-    "write_single_text_file",
 ]

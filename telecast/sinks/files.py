@@ -30,19 +30,19 @@ def write_text_lines(df: DataFrame, path: str, line: str = "line") -> str:
     return path
 
 
-def write_single_text_file(df: DataFrame, path: str, order: str, line: str = "line") -> str:
-    """Write the lines as one text file in ``order``.
+def write_ordered_text(df: DataFrame, path: str, order: str, line: str = "line") -> str:
+    """Write the lines as text part files in ``order``.
 
-    The rows are range-sorted in parallel; ``coalesce(1)`` then concatenates the
-    sorted partitions in order inside the one task that writes the file.
+    The rows are range-sorted, and each range is written by its own task. The
+    part files, read by name, give all lines in order.
     """
-    df.orderBy(order).select(F.col(line).alias("value")).coalesce(1).write.mode("errorifexists").text(path)
+    df.orderBy(order).select(F.col(line).alias("value")).write.mode("errorifexists").text(path)
     return path
 
 
 def write_aligned_tsv(report: DataFrame, path: str) -> str:
-    """Write an aligned report ``(row_no, line)`` as one text file: the header line, then rows in order."""
-    return write_single_text_file(report, path, order="row_no")
+    """Write an aligned report ``(row_no, line)`` as ordered part files: the header line, then rows in order."""
+    return write_ordered_text(report, path, order="row_no")
 
 
 def write_html_pages(pages: DataFrame, path: str) -> str:

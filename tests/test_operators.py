@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from telecast.functions.text import extract_parenthesized, parse_int_field, split_tags, strip_and_split
 from telecast.operators.ordering import number_rows, stride_sample
 from telecast.plans import airings, trials, viewing
+from telecast.sinks import write_aligned_tsv
 
 from support import dataset
 
@@ -122,3 +123,17 @@ def test_results_do_not_depend_on_partitioning(spark, job):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert results[0] == results[1]
+
+
+def test_report_is_written_in_order_by_several_tasks(spark, tmp_path):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        report = spark.range(0, 1_000, numPartitions=4).select((999 - F.col("id")).alias("row_no"), (999 - F.col("id")).cast("string").alias("line"))
+        write_aligned_tsv(report, str(tmp_path / "report"))
+    finally:
+        spark.conf.set(coalesce, before)
+    parts = sorted(tmp_path.joinpath("report").glob("part-*"))
+    assert len(parts) > 1
+    assert "".join(p.read_text() for p in parts).splitlines() == [str(i) for i in range(1_000)]
