@@ -11,19 +11,68 @@ fit, and each shard is packed by itself.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telecast.llm.common import stored, text_or_empty
-from telecast.llm.pieces import codec, read_model, vocabulary_path
+from telecast.llm.pieces import SPACE, read_model, vocabulary_path
 from telecast.session import read_table
 
 LENGTHS = (512, 1024, 2048, 4096)
 PARTS_PER_SHARD = 4_096
+#: Characters of text whose new words are looked up at once, and words that a task remembers in between.
+CHARACTERS_AT_ONCE = 1 << 21
+REMEMBERED_WORDS = 200_000
+
+
+class TokenCounter:
+    """How many tokens texts have. Each distinct word is cut once, many words at a time.
+
+    That is exact where no piece of the vocabulary goes on after a word's end;
+    with other vocabularies each text is cut as a whole.
+    """
+
+    def __init__(self, model: bytes):
+        self.vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", self.vocabulary.id_to_piece(i)) for i in range(self.vocabulary.vocab_size()))
+        self.known: dict[str, int] = {}
+
+    def remember(self, words: list[str]) -> None:
+        self.known.update(zip(words, map(len, self.vocabulary.encode(words, num_threads=1))))
+        self.known[""] = 1  # a space with no word after it is a piece of its own
+
+    def words(self, text: str) -> list[str]:
+        """The text's words, each with the spaces before it but for one."""
+        text = text.replace(SPACE, " ")
+        if not self.by_word:
+            return [text] if text else []
+        if "  " not in text and text[:1] != " " and text[-1:] != " ":
+            return text.split(" ") if text else []
+        return [word[1:] for word in re.findall(" +[^ ]*", " " + text)]
+
+    def count(self, texts: list[str]) -> list[int]:
+        words = [self.words(t) for t in texts]
+        self.remember(list({w for ws in words for w in ws}.difference(self.known)))
+        counts = [sum(map(self.known.__getitem__, ws)) for ws in words]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        return counts
+
+    def count_all(self, texts: Sequence[str]) -> Iterator[int]:
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size >= CHARACTERS_AT_ONCE:
+                yield from self.count(waiting)
+                waiting, size = [], 0
+        yield from self.count(waiting)
 
 
 def fill(lengths: list[int], left: dict[int, int], capacity: int) -> list[int]:
@@ -91,9 +140,10 @@ def pack_documents(documents: DataFrame, model: bytes, permitted: Sequence[int]
     largest = max(permitted)
 
     @F.pandas_udf("long")
-    def count_tokens(texts: pd.Series) -> pd.Series:
-        own = codec(model)
-        return texts.map(lambda t: own.encode_joined(t).count(",") + 1 if t else 0)
+    def count_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        counter = TokenCounter(model)
+        for texts in batches:
+            yield pd.Series(list(counter.count_all(texts)), dtype="int64")
 
     counted = documents.select("doc_id", count_tokens(text_or_empty()).alias("total"))
     cut = counted.select("doc_id", "total", F.explode(F.sequence(F.lit(0), F.floor(F.greatest(F.col("total") - 1, F.lit(0)) / largest).cast("int"))).alias("part"))

@@ -19,11 +19,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telecast.llm.common import remainder_of_id, text_or_empty
+from telecast.llm.common import remainder_of_id, stored, text_or_empty
 from telecast.session import read_table
 
 #: Bytes of text per label that the network learns from.
 SAMPLE_BYTES = 3_000_000
+#: What each text counts besides its bytes.
+BYTES_PER_TEXT = 16
 #: Bytes that training reads in all, repeats included; every text is read once at least.
 TRAINING_BYTES = 30_000_000
 WIDTH = 6
@@ -144,25 +146,29 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, visits: int
     return model
 
 
-def fit(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> QualityModel:
-    """Learn from columns text and quality (0 or 1); rows with a null in either are left out.
+def fit(documents: DataFrame, known: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> QualityModel:
+    """Learn from the texts of `documents` (doc_id, text) that `known` (doc_id, quality 0 or 1) labels.
 
-    Different texts are chosen by a hash, about `sample_bytes` of them for each
-    label. They count by how frequent their label is, so that the probabilities
-    hold for all rows. With no row to learn from, every text gets the same score.
+    Rows with a null in one of these take no part. Different texts are chosen by
+    a hash, about `sample_bytes` of them for each label. They count by how
+    frequent their label is, so that the probabilities hold for all rows. With
+    no text to learn from, every text gets the same score.
     """
-    labelled = labelled.select("text", F.col("quality").cast("int").alias("quality")).filter("text IS NOT NULL AND quality IN (0, 1)")
-    sizes = {r["quality"]: r for r in labelled.groupBy("quality").agg(F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("bytes")).collect()}
-    if not sizes:
+    documents = documents.filter("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text", F.lit(11)).alias("spread"))
+    known = known.select("doc_id", F.col("quality").cast("int").alias("quality")).filter("quality IN (0, 1)")
+    sizes = documents.select("doc_id", "spread", (F.octet_length("text") + BYTES_PER_TEXT).alias("bytes")).join(known, "doc_id")
+    texts = stored(sizes.groupBy("quality", "spread").agg(F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes"), F.count("*").alias("rows")), "labelled_texts")
+    labels = {r["quality"]: r for r in texts.groupBy("quality").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")).collect()}
+    if not labels:
         return QualityModel(*(np.zeros_like(p) for p in QualityModel.new().parts()))
-    share = F.create_map(*[x for label, r in sizes.items() for x in (F.lit(label), F.lit(min(1.0, sample_bytes / max(r["bytes"], 1))))])
-    spread = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) / 1_000_000
-    chosen = sorted((r["text"], r["quality"]) for r in labelled.filter(spread < F.element_at(share, F.col("quality"))).distinct().collect())
-    labels = np.array([label for _, label in chosen], np.int64)
-    total = sum(r["texts"] for r in sizes.values())
-    frequency = {label: r["texts"] / total for label, r in sizes.items()}
-    weights = np.array([frequency[label] * len(chosen) / max(1, (labels == label).sum()) for label in labels], np.float32)
-    return train([text for text, _ in chosen], labels, weights)
+    share = F.create_map(*[x for label, r in labels.items() for x in (F.lit(label), F.lit(min(1.0, sample_bytes / r["bytes"])))])
+    chosen = texts.filter(F.pmod("spread", F.lit(1_000_000)) / 1_000_000 < F.element_at(share, F.col("quality"))).select("doc_id", "spread", "quality")
+    # each text counts BYTES_PER_TEXT at least, which bounds the number of rows
+    rows = sorted(map(tuple, documents.join(F.broadcast(chosen), ["doc_id", "spread"]).select("text", "quality").distinct().collect()))
+    quality = np.array([label for _, label in rows], np.int64)
+    total = sum(r["rows"] for r in labels.values())
+    weight = {label: r["rows"] / total * len(rows) / max(1, (quality == label).sum()) for label, r in labels.items()}
+    return train([text for text, _ in rows], quality, np.array([weight[label] for label in quality], np.float32))
 
 
 def quality_score(model: QualityModel, text: str = "text") -> Column:
@@ -180,6 +186,6 @@ def document_quality(spark: SparkSession, data_dir: str, least_score: float = 0.
     documents = read_table(spark, data_dir, "documents")
     held_out = remainder_of_id(5) == 0
     known = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = fit(documents.filter(~held_out).select("doc_id", "text").join(known, "doc_id"))
+    model = fit(documents.filter(~held_out), known)
     scored = documents.select("doc_id", held_out.alias("held_out"), quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= least_score).cast("int"))

@@ -9,7 +9,7 @@ import pytest
 
 from telecast.llm import quality
 
-SCHEMA = "text string, quality int, score string"
+SCHEMA = "doc_id long, text string, quality int, score string"
 
 
 def made_up(count, seed):
@@ -72,16 +72,17 @@ def test_slopes_equal_measured_differences():
             assert (near[0] - near[1]) / 0.006 == pytest.approx(float(slope[at]), abs=0.02)
 
 
-def test_odd_rows_get_a_score(spark):
+def test_odd_rows_get_a_score(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_BYTES", 1_000_000)
     rows = [(None, 1, "clash"), ("", 0, None), (" \n", None, None), ("x" * 300_000, 1, None), ("x", 7, None), ("same", 1, None), ("same", 1, None), ("日本語 👍", 0, None)]
-    frame = spark.createDataFrame(rows, SCHEMA)
-    scores = [r[0] for r in frame.select(quality.quality_score(quality.fit(frame))).collect()]
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], SCHEMA)
+    scores = [r[0] for r in frame.select(quality.quality_score(quality.fit(frame, frame))).collect()]
     assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores)
     assert scores[0] == scores[1]
 
 
 def test_nothing_to_learn_from(spark):
-    nothing = spark.createDataFrame([("text", None, None)], SCHEMA)
-    model = quality.fit(nothing)
+    nothing = spark.createDataFrame([(1, "text", None, None)], SCHEMA)
+    model = quality.fit(nothing, nothing)
     assert [r[0] for r in nothing.select(quality.quality_score(model)).collect()] == [0.5]
     assert nothing.limit(0).select(quality.quality_score(model)).collect() == []
