@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telecast.functions.text import split_tags
-from telecast.functions.timeofday import in_half_open
+from telecast.functions.timeofday import in_half_open, valid_hhmmss
 from telecast.operators.filters import GENRE_TAGS, MORNING, TITLE_LETTERS, letters_found, match_weight, tags_found
-from telecast.session import read_table
+from telecast.operators.intervals import with_latest_end
+from telecast.operators.similar import similar_texts
+from telecast.session import read_table, stored
 
 
 def airings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,3 +210,47 @@ SCHEDULE_TITLE_VARIANTS_SQL = """
 SELECT channel, lower(trim(title, ' ')) AS title_key, COUNT(DISTINCT title)::BIGINT AS variants, COUNT(*)::BIGINT AS airings
 FROM airings GROUP BY 1, 2 HAVING COUNT(DISTINCT title) >= 2
 """
+
+
+def channel_gaps_and_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airings that start later (a gap) or earlier (a clash) than the latest end of all earlier airings of their channel.
+
+    Airings without a real date and time or a positive duration are left out.
+    """
+    day = F.when(F.col("air_date").rlike("^[0-9]{8}$"), F.try_to_date("air_date", "yyyyMMdd"))
+    time = F.col("air_time")
+    seconds = F.floor(time / 10_000) * 3_600 + F.floor(time / 100) % 100 * 60 + time % 100
+    begins = F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + seconds
+    usable = airings(spark, data_dir).filter(day.isNotNull() & valid_hhmmss("air_time") & (F.col("duration_min") >= 1))
+    on_air = usable.select("airing_id", "channel", begins.alias("begins"), (begins + F.col("duration_min").cast("long") * 60).alias("ends"))
+    swept = with_latest_end(on_air, group="channel", start="begins", end="ends", tie="airing_id")
+    late = F.col("begins") - F.col("latest_end")
+    starts_at = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("begins"))
+    return swept.filter(late != 0).select(
+        "airing_id", "channel", starts_at.alias("starts_at"), F.when(late > 0, "gap").otherwise("clash").alias("kind"), F.abs(late).alias("seconds")
+    )
+
+
+CHANNEL_GAPS_AND_CLASHES_SQL = """
+WITH a AS (
+  SELECT airing_id, channel, starts_at, starts_at + to_minutes(duration_min) AS ends_at FROM (
+    SELECT *, CASE WHEN regexp_full_match(air_date, '[0-9]{8}') AND air_time >= 0
+                   THEN try_strptime(air_date || lpad(air_time::VARCHAR, 6, '0'), '%Y%m%d%H%M%S') END AS starts_at
+    FROM airings WHERE duration_min >= 1)
+  WHERE starts_at IS NOT NULL
+), b AS (
+  SELECT *, max(ends_at) OVER (PARTITION BY channel ORDER BY starts_at, airing_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM a
+)
+SELECT airing_id, channel, starts_at, CASE WHEN starts_at > latest THEN 'gap' ELSE 'clash' END AS kind,
+       abs(date_diff('second', latest, starts_at))::BIGINT AS seconds
+FROM b WHERE starts_at <> latest
+"""
+
+
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of titles that one or two edits turn into each other, with how many airings each has."""
+    counts = stored(airings(spark, data_dir).groupBy("title").agg(F.count(F.lit(1)).alias("airings")), "titles")
+    pairs = similar_texts(counts, "title").select(F.col("a").alias("title_a"), F.col("b").alias("title_b"), "edits")
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.select(F.col("title").alias(f"title_{side}"), F.col("airings").alias(f"airings_{side}")), f"title_{side}")
+    return pairs.select("title_a", "title_b", "edits", "airings_a", "airings_b")

@@ -16,6 +16,8 @@ The flow mirrors a single-file report job turned into a table job:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ from telecast.operators.columns import column_catalog, column_profile, discover_
 from telecast.operators.nested import name_cell, report_cell, rows_where, with_validity
 from telecast.operators.ordering import number_rows
 from telecast.operators.partitioning import spread_for_cpu
+from telecast.operators.typed import flatten_records
 from telecast.plans.reports import html_preview
-from telecast.session import cut_lineage, read_table, work_path
+from telecast.session import cut_lineage, read_table, stored, work_path
 from telecast.sinks.files import write_aligned_tsv, write_parquet
+from telecast.sources.json_arrays import scan_json_array
 
 LEAF_COLUMNS = ["doc_id", "path", "kind", "text", "in_array"]
 
@@ -177,21 +181,40 @@ def _header_line(columns: Column) -> Column:
     return F.array_join(F.transform(columns, lambda c: F.rpad(c["path"], c["width"], " ")), "\t")
 
 
-def aligned_report(valid: DataFrame) -> DataFrame:
-    """(row_no, line) for the whole catalog: header at 0, records by name then doc_id."""
+def aligned_report(valid: DataFrame, ties: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """(row_no, line) for the whole catalog: header at 0, records by name, then by the columns in `ties`. No rows without a record."""
     # the one-row column catalog is checkpointed: header and records both read it
-    columns = cut_lineage(column_catalog(column_profile(explode_leaves(valid)))).select("columns").scalar()
+    columns = cut_lineage(column_catalog(column_profile(explode_leaves(valid, keys=ties)))).select("columns").scalar()
     # the scalar subquery becomes a column first: subqueries cannot sit inside lambdas
     records = with_cells(valid.withColumn("_cols", columns)).select(
-        "doc_id", name_cell(F.col("_leaves")).alias("sort_name"), _record_line(F.col("_cols"), F.col("_cells")).alias("line")
+        *ties, name_cell(F.col("_leaves")).alias("sort_name"), _record_line(F.col("_cols"), F.col("_cells")).alias("line")
     )
-    body = number_rows(records, [F.col("sort_name"), F.col("doc_id")], start=1).select("row_no", "line")
-    head = valid.sparkSession.range(1).withColumn("_cols", columns).select(
+    body = number_rows(records, [F.col("sort_name"), *[F.col(t) for t in ties]], start=1).select("row_no", "line")
+    head = valid.limit(1).select(columns.alias("_cols")).select(
         F.lit(0).cast("long").alias("row_no"), _header_line(F.col("_cols")).alias("line")
     )
     return head.unionByName(body)
 
 
+def elements_report(elements: DataFrame) -> DataFrame:
+    """One aligned report of catalog records (file, pos, doc), as `catalog_aligned_report` writes it; equal names keep file and position order.
+
+    Invalid records are quarantined with their file and position.
+    """
+    checked = stored(validated_docs(elements.select("file", "pos", "doc")), "catalog_records")
+    write_parquet(checked.filter(F.col("reason").isNotNull()).drop("_leaves"), work_path(elements.sparkSession, "catalog_quarantine"))
+    report = stored(aligned_report(checked.filter(F.col("reason").isNull()), ties=("file", "pos")), "catalog_report_lines")
+    write_aligned_tsv(report, work_path(elements.sparkSession, "catalog_files_report"))
+    return report
+
+
+def report_of_files(spark: SparkSession, root: str) -> DataFrame:
+    """From a folder of JSON-array files to one aligned report. Files that are not one JSON array are listed and left out."""
+    elements, rejected = scan_json_array(spark, root)
+    write_parquet(rejected, work_path(spark, "catalog_rejected_files"))
+    return elements_report(elements)
+
+
 def catalog_aligned_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten, prune, order, widen and pad the catalog into one report.
 
@@ -245,6 +268,17 @@ def catalog_reports_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def typed_table(records: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Typed nested records as one flat table, written with a column per value, and returned as (key, cells).
+
+    `cells` maps every column to the record's value as text, or to null.
+    """
+    flat = stored(flatten_records(records, keys=[key]), "catalog_typed_table")
+    names = [c for c in flat.columns if c != key]
+    values = F.array(*[F.col(f"`{c}`").cast("string") for c in names]).cast("array<string>")
+    return flat.select(key, F.map_from_arrays(F.array(*map(F.lit, names)).cast("array<string>"), values).alias("cells"))
+
+
 # ---------------------------------------------------------------- duplicates and links
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telecast.operators.aggregates import column_mean, with_share
+from telecast.operators.summaries import mean_bounds
 from telecast.session import read_table
 
 
@@ -50,6 +51,12 @@ FROM (SELECT DISTINCT * FROM trial_runs) WHERE run_length IS NOT NULL GROUP BY b
 """
 
 
+def trial_mean_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean run length with 95% confidence bounds, per batch and for all trials (batch null), each trial counted once."""
+    bounds = mean_bounds(distinct_trials(trial_runs(spark, data_dir)), key="trial_id", value="run_length", group="batch")
+    return bounds.select("batch", F.col("n").alias("trials"), F.col("mean").alias("mean_run_length"), "low", "high")
+
+
 def run_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of run lengths over distinct trials, with each value's share."""
     df = distinct_trials(trial_runs(spark, data_dir)).filter(F.col("run_length").isNotNull())

@@ -20,6 +20,7 @@ from telecast.functions.text import json_string
 from telecast.functions.timeofday import hour_of, in_closed, valid_hhmmss
 from telecast.operators.aggregates import column_mean, first_received, rows_of_top_key, top_by_count, top_per_group
 from telecast.operators.filters import EVENING
+from telecast.operators.summaries import frequent_values
 from telecast.session import read_table, work_path
 from telecast.sinks.files import read_back_parquet, write_parquet, write_text_lines
 
@@ -138,17 +139,33 @@ def approx_event_time_quantiles(spark: SparkSession, data_dir: str, accuracy: in
 
 
 def approx_heavy_programs(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
-    """Programs holding more than ``fraction`` of all evening-band views.
+    """Programs holding more than ``fraction`` of all evening-band views, in one pass with a bounded number of counters.
 
-    One scan: per-program band counts are combined map-side; the total is the
-    sum of those counts, taken as a scalar subquery over the already shuffled
-    counts. The counts are exact, so they never overcount.
+    Estimates never overcount, and undercount by a thousandth of all views at most.
     """
-    counts = band_views(view_events(spark, data_dir))
-    total = counts.agg(F.sum("band_views")).scalar()
-    return counts.filter(F.col("band_views") > F.lit(fraction) * total).select(
-        "prog_code", F.col("band_views").alias("views_est")
-    )
+    views = _known(view_events(spark, data_dir)).filter(_band(*EVENING))
+    return frequent_values(views, "prog_code", fraction).select(F.col("value").alias("prog_code"), F.col("n").alias("views_est"))
+
+
+#: Viewers that one program's summary keeps, as a power of two: 256 kB at most.
+AUDIENCE_BITS = 15
+
+
+def program_audiences(views: DataFrame) -> DataFrame:
+    """(prog_code, views, audience): a sketch of bounded size of each program's known viewers."""
+    return _known(views).groupBy("prog_code").agg(F.count(F.lit(1)).alias("views"), F.theta_sketch_agg("viewer_id", AUDIENCE_BITS).alias("audience"))
+
+
+def program_shared_audience(spark: SparkSession, data_dir: str, leading: int = 100) -> DataFrame:
+    """How many known viewers any two of the most-viewed programs share, estimated from stored summaries alone."""
+    path = write_parquet(program_audiences(view_events(spark, data_dir)), work_path(spark, "program_audiences"))
+    top = spark.read.parquet(path).orderBy(F.desc("views"), F.desc("prog_code")).limit(leading)
+    # at most `leading` rows, so numbering them in one task is safe
+    numbered = top.select("prog_code", "audience", F.row_number().over(Window.orderBy("prog_code")).alias("n"))
+    first = numbered.select(F.col("prog_code").alias("program_a"), F.col("audience").alias("a"), F.explode(F.sequence(F.col("n"), F.lit(leading))).alias("other"), F.col("n").alias("own")).filter("other > own")
+    second = numbered.select(F.col("prog_code").alias("program_b"), F.col("audience").alias("b"), F.col("n").alias("other"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    return first.join(second, "other").select("program_a", "program_b", F.coalesce(shared, F.lit(0)).cast("long").alias("shared_est"))
 
 
 def hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:

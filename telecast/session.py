@@ -70,6 +70,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "telecast-out", *parts, uuid.uuid4().hex])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows once as Parquet under the shared work area and read them back."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

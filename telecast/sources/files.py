@@ -1,4 +1,4 @@
-"""Readers for text lines, headed CSV, tab-separated reports and JSON-array files.
+"""Readers for text lines, headed CSV and tab-separated reports.
 
 All readers take a folder (or file) path and return a DataFrame whose
 ``file`` column is the file's path relative to that folder.
@@ -13,16 +13,11 @@ back. The numbering is the same however the files are split.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from telecast.functions.text import strip_and_split
-from telecast.operators.nested import STRICT_JSON, is_one_json_value
 from telecast.sinks.files import CSV_OPTIONS
 
 
@@ -33,7 +28,8 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString().rstrip("/")
 
 
-def _relative(spark: SparkSession, root: str, col: str = "_path"):
+def relative_path(spark: SparkSession, root: str, col: str = "_path") -> Column:
+    """A file's path below the folder that was read."""
     prefix = _qualified(spark, root)
     # file paths in the metadata column are URIs, where a plus sign stands for itself;
     # compare without the scheme's extra slashes
@@ -68,7 +64,7 @@ def scan_lines(spark: SparkSession, root: str, strip_cr: bool = True) -> DataFra
     lines = raw.join(offsets, ["_path", "_start"])
     value = F.regexp_replace("value", r"\r\z", "") if strip_cr else F.col("value")
     return lines.select(
-        _relative(spark, root).alias("file"),
+        relative_path(spark, root).alias("file"),
         (F.col("_off") + F.col("_mid") - F.col("_first")).cast("long").alias("line_no"),
         value.alias("value"),
     )
@@ -102,65 +98,3 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 _EMPTY = "\u0000"
-
-
-def _element_members(text: str):
-    """Top-level member names of each element (None for non-objects), in Python, for rare files."""
-
-    def keep_pairs(items):
-        return ("__object__", [k for k, _ in items])
-
-    try:
-        arr = json.loads(text, object_pairs_hook=keep_pairs)
-    except ValueError:
-        return None
-    if not isinstance(arr, list):
-        return None
-    out = []
-    for x in arr:
-        if isinstance(x, tuple) and len(x) == 2 and x[0] == "__object__":
-            out.append(sorted(x[1]))
-        else:
-            out.append(None)
-    return out
-
-
-@pandas_udf(ArrayType(ArrayType(StringType())))
-def _members_udf(texts: pd.Series) -> pd.Series:
-    out = pd.Series([None] * len(texts), index=texts.index, dtype=object)
-    mask = texts.notna()
-    if mask.any():
-        out[mask] = texts[mask].map(_element_members)
-    return out
-
-
-def scan_json_array(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Files holding one JSON array each -> ((file, pos, doc, members), rejected files (file, reason)).
-
-    ``doc`` is the element as compact JSON text (a string element as its
-    value), ``members`` the sorted top-level member names of an object
-    element, or null. A file that is not exactly one JSON array is rejected
-    whole. Such a file cannot be split, so each is read by one task; the
-    elements are spread over all tasks right after.
-    """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(root, wholetext=True)
-        .select(_relative(spark, root, "_metadata.file_path").alias("file"), "value")
-    )
-    one_value = is_one_json_value(F.col("value"))
-    texts = F.from_json("value", "array<string>", STRICT_JSON)
-    kinds = F.transform(F.from_json("value", "array<variant>"), lambda v: F.schema_of_variant(v).startswith("OBJECT"))
-    checked = raw.select("file", "value", F.when(one_value, texts).alias("_t"), F.when(one_value, kinds).alias("_k"))
-    checked = checked.withColumn("_py", _members_udf(F.when(F.col("_t").isNotNull() & F.col("_k").isNull(), F.col("value"))))
-    ok = F.col("_t").isNotNull()
-    files = checked.select("file", ok.alias("_ok"), "_t", "_k", "_py")
-    rejected = files.filter(~F.col("_ok")).select("file", F.lit("not_one_json_array").alias("reason"))
-    # an outer generator and a null check after it: a filter on _ok would be pushed down and parse twice
-    good = files.select("file", F.posexplode_outer("_t").alias("pos", "doc"), "_k", "_py").filter(F.col("pos").isNotNull())
-    members = F.when(
-        F.col("_k").isNotNull(),
-        F.when(F.try_element_at("_k", F.col("pos") + 1), F.array_sort(F.json_object_keys("doc"))),
-    ).otherwise(F.try_element_at("_py", F.col("pos") + 1))
-    elements = good.select("file", F.col("pos").cast("int").alias("pos"), "doc", members.alias("members"))
-    return elements.repartition(spark.sparkContext.defaultParallelism), rejected
