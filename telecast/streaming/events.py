@@ -1,11 +1,9 @@
 """Streaming jobs over viewing events arriving as Parquet files, in arrival order.
 
-``dedup_events`` is the first hop: each micro-batch keeps the earliest copy
-of every event it holds, then drops events already written by an earlier
-batch with an anti-join against the output, restricted to the event days
-the batch touches (the output is partitioned by event day, so the join
-reads only those days). The result is exact whatever the batch sizes or
-arrival delays: no watermark drops late copies or late events.
+``dedup_events`` is the first hop: Spark's state store remembers each event id
+that was written. The first micro-batch with an id writes its earliest copy;
+all later copies are dropped, whatever day they bear and however late they
+come. A restart goes on from the state that the last finished batch left.
 
 The counting jobs are the second hop: they stream the de-duplicated output
 and keep their counts in Spark's state store, writing the complete counts
@@ -14,8 +12,12 @@ after every micro-batch as a new snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
 from pyspark.sql.types import (
     DateType,
     IntegerType,
@@ -27,7 +29,6 @@ from pyspark.sql.types import (
 )
 
 from telecast.functions.timeofday import in_closed
-from telecast.operators.aggregates import first_received
 from telecast.operators.filters import EVENING
 from telecast.streaming.common import commit_batch, file_stream, latest_snapshot, read_committed, run_until_caught_up
 
@@ -43,24 +44,41 @@ EVENT_SCHEMA = StructType(
     ]
 )
 EVENT_COLUMNS = EVENT_SCHEMA.fieldNames()
-_SEEN_SCHEMA = StructType([StructField("event_day", DateType()), StructField("event_id", LongType())])
 DEDUPED_SCHEMA = StructType(EVENT_SCHEMA.fields + [StructField("batch_id", IntegerType()), StructField("event_day", DateType())])
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class FirstCopy(StatefulProcessor):
+    """Lets one row of each event pass: the earliest copy of the first micro-batch that has the event."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.written = handle.getValueState("written", "written boolean")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timer_values: TimerValues) -> Iterator[Row]:
+        # the same order as in first_received: by arrival, then column by column, nulls first
+        first = min(rows, key=lambda r: [(v is not None, v) for v in (r["received_ts"], *(r[c] for c in EVENT_COLUMNS))])
+        if not self.written.exists():
+            self.written.update((True,))
+            yield Row(**{c: first[c] for c in EVENT_COLUMNS})
+
+
 def dedup_events(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Append each event once, as first received, to ``sink``; resumable from ``checkpoint``."""
+    events = file_stream(spark, landing, EVENT_SCHEMA, files_per_batch).select(*EVENT_COLUMNS)
+    once = events.groupBy("event_id").transformWithState(FirstCopy(), EVENT_SCHEMA, outputMode="Append", timeMode="None")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        earliest = first_received(batch.select(*EVENT_COLUMNS), "event_id", "received_ts")
-        earliest = earliest.withColumn("event_day", F.to_date("event_ts"))
-        earliest = earliest.persist()
-        days = [r["event_day"] for r in earliest.select("event_day").distinct().collect()]
-        seen = read_committed(batch.sparkSession, sink, _SEEN_SCHEMA, before=batch_id).filter(F.col("event_day").isin(days))
-        new = earliest.join(seen, ["event_day", "event_id"], "left_anti")
-        commit_batch(new.select(*EVENT_COLUMNS, "event_day"), sink, batch_id, partition_by=["event_day"])
-        earliest.unpersist()
-
-    run_until_caught_up(file_stream(spark, landing, EVENT_SCHEMA, files_per_batch), checkpoint, on_batch)
+        commit_batch(batch.withColumn("event_day", F.to_date("event_ts")), sink, batch_id, partition_by=["event_day"])
+
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        run_until_caught_up(once, checkpoint, on_batch)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def deduped_events(spark: SparkSession, sink: str) -> DataFrame:
