@@ -9,6 +9,8 @@ from telecast.session import work_path
 
 #: Space and the five ASCII control characters that count as white space.
 ASCII_SPACES = " \t\n\x0b\x0c\r"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ROWS_AT_ONCE = 1_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -16,10 +18,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then read this table, with only the columns they need, instead
     of computing it again, and a lost executor takes no part of it along.
+    Python workers get at most ROWS_AT_ONCE rows at a time, since texts are long.
     """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = work_path(spark, name), spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(min(int(before), ROWS_AT_ONCE) if int(before) > 0 else ROWS_AT_ONCE))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_or_empty(column: str = "text") -> Column:
