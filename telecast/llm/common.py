@@ -10,19 +10,19 @@ from telecast.session import work_path
 #: Space and the five ASCII control characters that count as white space.
 ASCII_SPACES = " \t\n\x0b\x0c\r"
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-ROWS_AT_ONCE = 1_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """Write the rows once as Parquet in the shared work folder and read them back.
 
     Later steps then read this table, with only the columns they need, instead
     of computing it again, and a lost executor takes no part of it along.
-    Python workers get at most ROWS_AT_ONCE rows at a time, since texts are long.
+    `rows_at_once` bounds the batches that Python workers get, for wide rows.
     """
     spark = df.sparkSession
     path, before = work_path(spark, name), spark.conf.get(BATCH_ROWS)
-    spark.conf.set(BATCH_ROWS, str(min(int(before), ROWS_AT_ONCE) if int(before) > 0 else ROWS_AT_ONCE))
+    if rows_at_once:
+        spark.conf.set(BATCH_ROWS, str(rows_at_once))
     try:
         df.write.parquet(path)
     finally:

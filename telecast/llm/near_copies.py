@@ -35,6 +35,8 @@ SIMILARITY = 0.8
 BANDS, REGISTERS = 24, 5
 #: Texts of a bucket that are compared at once with as many others, and shingles per matrix product.
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 4_096
+#: Texts, or pairs of shingle sets, that a Python worker gets at once.
+ROWS_AT_ONCE = 1_000
 
 
 def sketch(rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n_rows: int, size: int) -> np.ndarray:
@@ -181,7 +183,7 @@ def mark_near_copies(documents: DataFrame, least: float = SIMILARITY) -> DataFra
     row_id = F.col("row_id") if "row_id" in documents.columns else F.monotonically_increasing_id()
     rows = documents.select(row_id.alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     schema = "row_id long, doc_id long, text_hash long, text_id long, bands array<long>"
-    sketched = stored(rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sketched, schema), "sketches")
+    sketched = stored(rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sketched, schema), "sketches", ROWS_AT_ONCE)
 
     buckets = stored(sketched.select("text_id", F.explode("bands").alias("bucket")).distinct(), "buckets")
     shared = buckets.groupBy("bucket").agg(F.min("text_id").alias("a"), F.count("*").alias("n")).filter("n > 1")
@@ -189,7 +191,7 @@ def mark_near_copies(documents: DataFrame, least: float = SIMILARITY) -> DataFra
     first_pairs = stored(buckets.filter("a <> b").select("a", "b").distinct(), "pairs")
     ids = buckets.select(F.col("b").alias("text_id")).distinct()
     sets = shingle_sets(documents, sketched, ids)
-    links = stored(similar_pairs(first_pairs, sets, least), "links")
+    links = stored(similar_pairs(first_pairs, sets, least), "links", ROWS_AT_ONCE)
 
     roots = connected(links)
     in_groups = buckets.join(roots, F.col("b") == F.col("node"), "left").select("bucket", F.col("b").alias("id"), F.coalesce("root", "b").alias("root"))

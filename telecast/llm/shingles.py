@@ -15,7 +15,7 @@ import pyarrow as pa
 WORDS = 5
 SHINGLE_BITS = 40
 #: Bytes of text hashed at once; one longer text is hashed alone.
-BLOCK = 1 << 18
+BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint64)
