@@ -311,10 +311,10 @@ def catalog_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     leaves = explode_leaves(checked_table(spark, data_dir))
     integral = (F.col("kind") == "number") & F.col("text").rlike(r"^-?[0-9]+$")
-    ids = leaves.filter((F.col("path") == "id") & integral).select("doc_id", F.col("text").cast("long").alias("node"))
+    ids = leaves.filter((F.col("path") == "id") & integral).select("doc_id", F.col("text").try_cast("long").alias("node")).filter("node IS NOT NULL")
     nodes = ids.select("node").distinct()
     targets = leaves.filter(F.col("path").rlike(r"^evolutions\.[0-9]+\.id$") & integral).select(
-        "doc_id", F.col("text").cast("long").alias("child")
+        "doc_id", F.col("text").try_cast("long").alias("child")
     )
     edges = ids.join(targets, "doc_id").select(F.col("node").alias("parent"), "child").distinct()
     edges = edges.join(nodes.withColumnRenamed("node", "child"), "child", "left_semi")

@@ -83,6 +83,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "lineSep": "\n",
 }
 
 

@@ -87,6 +87,8 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     opts["emptyValue"] = _EMPTY
     opts["enforceSchema"] = "false"
     opts["mode"] = "FAILFAST"
+    # a quoted field may hold line ends, so only whole files are read at once
+    opts["multiLine"] = "true"
     df = spark.read.options(**opts).schema(schema).csv(path)
     out = []
     for f in schema.fields:

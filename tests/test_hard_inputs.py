@@ -11,7 +11,8 @@ from telecast.operators.lines import classify_schedule_lines
 from telecast.operators.nested import with_validity
 from telecast.plans.schedule import ingest_lines
 from telecast.session import work_path
-from telecast.sources.files import scan_lines
+from telecast.sinks.files import write_csv
+from telecast.sources.files import scan_csv, scan_lines
 
 LINES = "file string, line_no long, value string"
 
@@ -73,3 +74,10 @@ def test_file_names_come_back_unchanged(spark, tmp_path):
     for name in names:
         (tmp_path / name).write_text("x\r\r\n")
     assert {tuple(r) for r in scan_lines(spark, str(tmp_path)).collect()} == {(n, 0, "x\r") for n in names}
+
+
+def test_csv_keeps_line_ends_inside_fields(spark):
+    rows = [(1, "a\nb"), (2, "a\rb"), (3, "a\r\nb"), (4, '"\n"'), (5, ""), (6, None), (7, " x "), (8, "\r"), (9, "plain"), (10, "a,b\n")]
+    frame = spark.createDataFrame(rows, "id long, code string")
+    path = write_csv(frame, work_path(spark, "csv_line_ends"))
+    assert sorted(map(tuple, scan_csv(spark, path, frame.schema).collect())) == rows
