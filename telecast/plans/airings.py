@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from telecast.functions.text import split_tags
 from telecast.functions.timeofday import in_half_open, valid_hhmmss
 from telecast.operators.filters import GENRE_TAGS, MORNING, TITLE_LETTERS, letters_found, match_weight, tags_found
-from telecast.operators.intervals import with_latest_end
+from telecast.operators.intervals import at_moment, latest_on_air, with_latest_end
 from telecast.operators.similar import similar_texts
 from telecast.session import read_table, stored
 
@@ -212,17 +212,22 @@ FROM airings GROUP BY 1, 2 HAVING COUNT(DISTINCT title) >= 2
 """
 
 
+def times_on_air(feed: DataFrame) -> DataFrame:
+    """(airing_id, channel, begins, ends) in seconds since 1970, of airings with a real date and time and a positive duration."""
+    day = F.when(F.col("air_date").rlike("^[0-9]{8}$"), F.try_to_date("air_date", "yyyyMMdd"))
+    time = F.col("air_time")
+    seconds = F.floor(time / 10_000) * 3_600 + F.floor(time / 100) % 100 * 60 + time % 100
+    begins = F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + seconds
+    usable = feed.filter(day.isNotNull() & valid_hhmmss("air_time") & (F.col("duration_min") >= 1))
+    return usable.select("airing_id", "channel", begins.alias("begins"), (begins + F.col("duration_min").cast("long") * 60).alias("ends"))
+
+
 def channel_gaps_and_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airings that start later (a gap) or earlier (a clash) than the latest end of all earlier airings of their channel.
 
     Airings without a real date and time or a positive duration are left out.
     """
-    day = F.when(F.col("air_date").rlike("^[0-9]{8}$"), F.try_to_date("air_date", "yyyyMMdd"))
-    time = F.col("air_time")
-    seconds = F.floor(time / 10_000) * 3_600 + F.floor(time / 100) % 100 * 60 + time % 100
-    begins = F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + seconds
-    usable = airings(spark, data_dir).filter(day.isNotNull() & valid_hhmmss("air_time") & (F.col("duration_min") >= 1))
-    on_air = usable.select("airing_id", "channel", begins.alias("begins"), (begins + F.col("duration_min").cast("long") * 60).alias("ends"))
+    on_air = times_on_air(airings(spark, data_dir))
     swept = with_latest_end(on_air, group="channel", start="begins", end="ends", tie="airing_id")
     late = F.col("begins") - F.col("latest_end")
     starts_at = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("begins"))
@@ -247,6 +252,25 @@ FROM b WHERE starts_at <> latest
 """
 
 
+def airing_audience(views: DataFrame, feed: DataFrame) -> DataFrame:
+    """(airing_id, views, viewers) of every airing, from viewing events (event_id, viewer_id, channel, event_ts).
+
+    A view belongs to the airing on its channel at that moment. Of several, the
+    one that started last has it, then the one with the greatest id. Each event
+    and each known viewer counts once per airing.
+    """
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.date_trunc("SECOND", "event_ts").cast("timestamp_ntz"))
+    watched = views.select("event_id", "viewer_id", "channel", seconds.alias("at"))
+    first, last = watched.agg(F.min("at"), F.max("at")).first()
+    programme = latest_on_air(times_on_air(feed), first or 0, last or 0)
+    counts = (
+        at_moment(watched, programme)
+        .groupBy("airing_id")
+        .agg(F.count_distinct("event_id").alias("views"), F.count_distinct("viewer_id").alias("viewers"))
+    )
+    return feed.select("airing_id").join(counts, "airing_id", "left").fillna(0, ["views", "viewers"])
+
+
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of titles that one or two edits turn into each other, with how many airings each has."""
     counts = stored(airings(spark, data_dir).groupBy("title").agg(F.count(F.lit(1)).alias("airings")), "titles")

@@ -331,15 +331,11 @@ def catalog_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     state = cut_lineage(state)
     pending = state.filter(F.col("root").isNull()).count()
     while pending:
-        look = state.select(F.col("node").alias("_n"), F.col("anc").alias("_anc"), F.col("dist").alias("_dist"), F.col("root").alias("_root"))
-        step = state.join(look, state["anc"] == look["_n"], "left")
-        open_row = F.col("root").isNull()
-        state = step.select(
-            "node",
-            F.when(open_row & F.col("_root").isNull(), F.col("_anc")).otherwise(F.when(open_row, F.lit(None)).otherwise(F.col("anc"))).alias("anc"),
-            F.when(open_row, F.col("dist") + F.col("_dist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(open_row, F.col("_root")).otherwise(F.col("root")).alias("root"),
-        )
+        look = state.select(F.col("anc").alias("_anc"), F.col("dist").alias("_dist"), F.col("root").alias("_root"), F.col("node").alias("_n"))
+        # only nodes still on their way are joined; each has an ancestor, so no null key gathers in one task
+        on_way = state.filter(F.col("root").isNull()).join(look, F.col("anc") == F.col("_n"))
+        moved = on_way.select("node", F.when(F.col("_root").isNull(), F.col("_anc")).alias("anc"), (F.col("dist") + F.col("_dist")).alias("dist"), F.col("_root").alias("root"))
+        state = state.filter(F.col("root").isNotNull()).unionByName(moved)
         state = cut_lineage(state)
         now = state.filter(F.col("root").isNull()).count()
         if now == pending:

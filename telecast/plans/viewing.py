@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from telecast.functions.text import json_string
 from telecast.functions.timeofday import hour_of, in_closed, valid_hhmmss
 from telecast.operators.aggregates import column_mean, first_received, rows_of_top_key, top_by_count, top_per_group
 from telecast.operators.filters import EVENING
 from telecast.operators.summaries import frequent_values
-from telecast.session import read_table, work_path
+from telecast.session import read_table, stored, work_path
 from telecast.sinks.files import read_back_parquet, write_parquet, write_text_lines
 
 EVENT_COLUMNS = ["event_id", "prog_code", "event_time", "viewer_id", "device", "event_ts", "received_ts"]
@@ -168,6 +169,29 @@ def program_shared_audience(spark: SparkSession, data_dir: str, leading: int = 1
     return first.join(second, "other").select("program_a", "program_b", F.coalesce(shared, F.lit(0)).cast("long").alias("shared_est"))
 
 
+REACH_PICKS = StructType([StructField("pick", IntegerType()), StructField("prog_code", StringType()), StructField("added", LongType()), StructField("reached", LongType())])
+
+
+def program_reach_plan(spark: SparkSession, data_dir: str, picks: int = 10) -> DataFrame:
+    """Programs for a campaign, each chosen to add the most viewers that the earlier ones miss; ties go to the greatest code.
+
+    After each pick its viewers are taken out of the stored (viewer, program)
+    pairs, so every step reads less than the one before. Only the picks
+    themselves reach the driver.
+    """
+    pairs = _known(view_events(spark, data_dir)).filter(F.col("viewer_id").isNotNull()).select("viewer_id", "prog_code").distinct()
+    plan, reached = [], 0
+    while len(plan) < picks:
+        pairs = stored(pairs, "viewers_to_reach")
+        best = top_by_count(pairs.groupBy("prog_code").agg(F.count(F.lit(1)).alias("added")), "added", "prog_code").first()
+        if best is None:
+            break
+        reached += best["added"]
+        plan.append((len(plan) + 1, best["prog_code"], best["added"], reached))
+        pairs = pairs.join(pairs.filter(F.col("prog_code") == best["prog_code"]).select("viewer_id"), "viewer_id", "left_anti")
+    return spark.createDataFrame(plan, REACH_PICKS)
+
+
 def hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per hour of the day; times outside 0..235959 are left out."""
     df = view_events(spark, data_dir).filter(F.col("event_time").between(0, 235959))
@@ -201,7 +225,7 @@ def top_program(views: DataFrame, lo: int = EVENING[0], hi: int = EVENING[1]) ->
 
 def top_program_views(spark: SparkSession, data_dir: str, lo: int = EVENING[0], hi: int = EVENING[1]) -> DataFrame:
     """The most-viewed evening program and all its views of the day, written as a text line."""
-    result = top_program(view_events(spark, data_dir), lo, hi)
+    result = stored(top_program(view_events(spark, data_dir), lo, hi), "top_program")
     line = F.concat_ws("\t", json_string(F.col("prog_code")), F.col("band_views").cast("string"), F.col("total_views").cast("string"))
     write_text_lines(result.select(line.alias("line")), work_path(spark, "top_program_views"))
     return result

@@ -99,4 +99,30 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return df.select(*out)
 
 
+def scan_csv_layouts(spark: SparkSession, root: str, schema: StructType, most_columns: int = 100) -> DataFrame:
+    """Headed CSV files whose columns come in any order, read by the names in each file's own header.
+
+    A column that a file lacks is null there; columns outside the schema are
+    left out. Files may differ in any way, as all are read in one pass: first
+    as cells by position, then by the position that the file's header gives
+    each name. A file with over `most_columns` columns stops the job. Text and
+    nulls are kept as `scan_csv` keeps them.
+    """
+    cells = [f"c{i}" for i in range(most_columns + 1)]
+    options = {**CSV_OPTIONS, "header": "false", "emptyValue": _EMPTY, "multiLine": "true", "recursiveFileLookup": "true"}
+    raw = spark.read.options(**options).schema(", ".join(f"{c} string" for c in cells)).csv(root)
+    rows = raw.select(F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_mid"), F.array(*cells).alias("_cells"))
+    # a file is read by one task from its start, so its header has its smallest number
+    headers = rows.groupBy("_path").agg(F.min(F.struct("_mid", "_cells")).alias("_header"))
+    too_wide = F.raise_error(F.concat(F.lit(f"over {most_columns} columns in "), F.col("_path"))).cast("int")
+    places = [F.when(F.col("_header._cells")[most_columns].isNotNull(), too_wide).otherwise(F.array_position("_header._cells", f.name)).alias(f"_at_{i}") for i, f in enumerate(schema)]
+    placed = rows.join(headers.select("_path", F.col("_header._mid").alias("_first"), *places), "_path").filter("_mid > _first")
+
+    def cell(i: int) -> Column:
+        value = F.try_element_at("_cells", F.nullif(F.col(f"_at_{i}"), F.lit(0)).cast("int"))
+        return F.when(value == _EMPTY, F.lit("")).otherwise(value)
+
+    return placed.select(*[cell(i).cast(f.dataType).alias(f.name) for i, f in enumerate(schema)])
+
+
 _EMPTY = "\u0000"

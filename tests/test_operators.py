@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from telecast.functions.text import extract_parenthesized, parse_int_field, split_tags, strip_and_split
+from telecast.operators import columns
+from telecast.operators.lines import classify_schedule_lines
 from telecast.operators.ordering import number_rows, stride_sample
 from telecast.plans import airings, trials, viewing
 from telecast.sinks import write_aligned_tsv
+from telecast.sinks.files import write_keyed_lines
 
 from support import dataset
 
@@ -137,3 +141,23 @@ def test_report_is_written_in_order_by_several_tasks(spark, tmp_path):
     parts = sorted(tmp_path.joinpath("report").glob("part-*"))
     assert len(parts) > 1
     assert "".join(p.read_text() for p in parts).splitlines() == [str(i) for i in range(1_000)]
+
+
+def test_columns_of_zeros_stay_when_only_null_is_empty(spark):
+    leaves = spark.createDataFrame([(1, "zero", "number", "0", False), (1, "none", "null", None, False), (1, "one", "number", "1", False)], "doc_id long, path string, kind string, text string, in_array boolean")
+    assert {r.path for r in columns.drop_empty_columns(leaves).collect()} == {"one"}
+    assert {r.path for r in columns.drop_empty_columns(leaves, empty="null").collect()} == {"zero", "one"}
+
+
+def test_fields_at_other_positions(spark):
+    feed = spark.createDataFrame([("f", 0, "date,time,title,genres"), ("f", 1, '20150105,073000,"A, b",Talk'), ("f", 2, "20150105,073000")], "file string, line_no long, value string")
+    places = {"air_date": 1, "air_time": 2, "title": 3, "genres": 4}
+    got = classify_schedule_lines(feed, include_headers=False, positions=places, least_fields=4).orderBy("line_no").collect()
+    assert [(r.outcome, r.title, r.genres, r.air_date, r.air_time) for r in got] == [("parsed", "A, b", ["Talk"], "20150105", 73000), ("rejected", None, None, None, None)]
+
+
+def test_keyed_lines_read_back(spark, tmp_path):
+    rows = [('a "b"\t', ["Talk", "é,"], 3), ("", [], 0)]
+    path = write_keyed_lines(spark.createDataFrame(rows, "title string, genres array<string>, n long"), ["title", "genres"], "n", str(tmp_path / "out"))
+    lines = [r.value.rpartition("\t") for r in spark.read.text(path).collect()]
+    assert sorted((*json.loads(key), int(n)) for key, _, n in lines) == sorted(rows)
