@@ -10,10 +10,11 @@ paragraphs have the bit set; from them follows how alike two texts are.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from telecast.llm.common import ASCII_SPACES
+
 MODULUS_MASK = (1 << 62) - 1
 #: Two 32-bit counters in one number, for hash bits i and i + 32.
 COUNTER_MASK = (1 << 32) + 1
@@ -31,7 +32,8 @@ def fingerprint(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.transform(F.split(text, "\n", -1), lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(p, F.lit(1)).alias("b")))
-    sentences = F.transform(F.filter(F.split(text, r"[.\n]\s*", -1), lambda s: s != ""), lambda s: F.xxhash64(s))
+    # trimmed on both sides, so that a paragraph has the same sentences alone as within a text
+    sentences = F.transform(F.filter(F.transform(F.split(text, r"[.\n]", -1), lambda s: F.trim(s, F.lit(ASCII_SPACES))), lambda s: s != ""), lambda s: F.xxhash64(s))
 
     def counted(shift: int):
         return lambda total, h: total + F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(COUNTER_MASK))

@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from telecast.llm.common import stored
 from telecast.session import read_table
 
-#: Comment, element whose content is no text, tag, declaration, text, or a lone "<".
+#: Comment, element whose content is no text, button, tag, declaration, text, or a lone "<".
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|canvas|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""|<button\b[^>]*>(?:(?!<button\b).)*?</button\s*>"""
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*+|[^>]*)>|<[!?/][^>]*>?|[^<]+|<""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -46,12 +47,16 @@ ENDED_BY_SAME = frozenset("li dd option tr td th".split())
 EMPTY = frozenset("hr".split())
 BREAKS = frozenset("br img wbr input".split())
 #: Elements, and words in class, id or role, that never hold the article.
-SURROUNDINGS = frozenset("nav footer aside form menu dialog head button option".split())
+SURROUNDINGS = frozenset("nav footer aside form menu dialog head option".split())
 SURROUNDING_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup"
-    r"|promo|related|replies|search|share|sharing|sidebar|signup|social|sponsored|sponsor|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|modal|nav|navbar|navigation|newsletter|notices?|popup"
+    r"|promo|replies|sidebar|signup|sponsored|sponsor|subscribe)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words that an article may use for parts of its own, such as related work or a share price.
+DOUBTFUL_NAME = re.compile(r"(?:^|[\s_-])(?:login|menu|related|search|share|sharing|social|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Elements that hold a part of the page; what stands in one belongs together.
+PARTS = frozenset("article main section div".split())
 ARTICLE = re.compile(r"^(?:article|main)\b|[.\s](?:article|main|article-?body|post-?content|entry-?content|main-?content)(?:$|\s)", re.IGNORECASE)
 #: Elements whose names say what the page has, not what the element is for.
 WHOLE_PAGE = frozenset("html body".split())
@@ -60,15 +65,18 @@ COUNTED_TEXTS = 256
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
 
-def slots(page: str) -> Iterator[tuple[str, str, int]]:
-    """Surroundings, text and characters inside links of every block of text with any, in page order."""
-    open_blocks: list[tuple[str, str]] = []
+def slots(page: str) -> Iterator[tuple[str, str, int, int]]:
+    """Surroundings, text, characters inside links and number of the part (0: none) of every block of text with any, in page order."""
+    open_blocks: list[tuple[str, str, int]] = []
+    parts = 0
     text: list[str] = []
     linked, in_link = 0, False
 
-    def block() -> tuple[str, str, int] | None:
+    def block() -> tuple[str, str, int, int] | None:
         words = " ".join(html.unescape("".join(text)).split())
-        return ("/".join(label for _, label in open_blocks), words, linked) if words else None
+        if not words:
+            return None
+        return "/".join(b[1] for b in open_blocks), words, linked, open_blocks[-1][2] if open_blocks else 0
 
     for token in TOKEN.finditer(page):
         name = (token[3] or "").lower()
@@ -84,7 +92,7 @@ def slots(page: str) -> Iterator[tuple[str, str, int]]:
             if found := block():
                 yield found
             text, linked = [], 0
-            names = [n for n, _ in open_blocks]
+            names = [b[0] for b in open_blocks]
             if token[2]:
                 if name in names:
                     del open_blocks[len(names) - 1 - names[::-1].index(name) :]
@@ -92,7 +100,9 @@ def slots(page: str) -> Iterator[tuple[str, str, int]]:
                 while open_blocks and (open_blocks[-1][0] in ENDED_BY_BLOCK or open_blocks[-1][0] == name in ENDED_BY_SAME):
                     open_blocks.pop()
                 labels = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(token[4])) if token[4] else ""
-                open_blocks.append((name, f"{name}.{labels.replace('/', ' ')}" if labels else name))
+                parts += name in PARTS
+                part = parts if name in PARTS else open_blocks[-1][2] if open_blocks else 0
+                open_blocks.append((name, f"{name}.{labels.replace('/', ' ')}" if labels else name, part))
     if found := block():
         yield found
 
@@ -138,7 +148,7 @@ class Wrapper:
         rest, items = iter(found), []
         for group, repeated, covered in folded([f[0] for f in found]):
             facts: dict[str, list] = {}
-            for name, text, linked in islice(rest, covered):
+            for name, text, linked, _ in islice(rest, covered):
                 fact = facts.setdefault(name, [1, 0, 0, {}])
                 fact[1] += len(text)
                 fact[2] += linked
@@ -189,7 +199,9 @@ class Wrapper:
     def article(self, page: str, known: dict) -> list[str]:
         """The blocks of the page's article: what varies in its article element, or on the page if it has none.
 
-        If nothing varies there, all of it counts. `known` keeps matches for pages built alike.
+        Text that most pages repeat counts if anything else in its part of the
+        page varies. If nothing varies at all, all of it counts. `known` keeps
+        matches for pages built alike.
         """
         found = list(slots(page))
         folds = folded([f[0] for f in found])
@@ -198,13 +210,16 @@ class Wrapper:
             known[groups] = self.matched(groups)
         rest, free = iter(found), []
         for (_, _, covered), facts in zip(folds, known[groups]):
-            for name, text, _ in islice(rest, covered):
+            for name, text, _, part in islice(rest, covered):
                 if not is_surrounding(name):
                     _, size, linked, fixed = facts.get(name, (0, 0, 0, ()))
-                    free.append((text, in_article(name), digest(text) not in fixed, linked * 2 <= size))
-        article = [(text, varies) for text, inside, varies, _ in free if inside]
-        chosen = article or [(text, varies and plain) for text, _, varies, plain in free]
-        return [text for text, varies in chosen if varies] or [text for text, _ in chosen]
+                    inside, varies, plain = in_article(name), digest(text) not in fixed, linked * 2 <= size
+                    if not is_doubtful(name) or inside and varies and plain:
+                        free.append((text, part, inside, varies, plain))
+        article = [(text, part, varies) for text, part, inside, varies, _ in free if inside]
+        chosen = article or [(text, part, varies and plain) for text, part, _, varies, plain in free]
+        alive = {part for _, part, varies in chosen if varies and part}
+        return [text for text, part, varies in chosen if varies or part in alive] or [text for text, *_ in chosen]
 
     def dumps(self) -> str:
         return json.dumps([self.items, self.pages], separators=(",", ":"))
@@ -253,6 +268,13 @@ def is_surrounding(name: str) -> bool:
     return False
 
 
+@lru_cache(maxsize=1 << 14)
+def is_doubtful(name: str) -> bool:
+    """Whether a slot's surroundings have a name that only the wrapper can confirm: if the text there is fixed or mostly links, it is no article."""
+    parts = (part.partition(".") for part in name.split("/"))
+    return any(labels and element not in WHOLE_PAGE and element not in ("main", "article") and DOUBTFUL_NAME.search(labels) for element, _, labels in parts)
+
+
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """One wrapper per host (columns host, wrapper) from columns host and html of all pages.
 

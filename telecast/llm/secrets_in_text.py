@@ -13,6 +13,7 @@ Private keys between BEGIN and END lines are reported whole.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from typing import NamedTuple
 
 import pandas as pd
@@ -52,7 +53,14 @@ class client collection column command comment commit component config configura
 create current customer data database date debug default delete description directory disable document domain download element email enable encode endpoint
 entry environment error event example exception export extension factory false feature field file filter format function gateway generate global group handler
 header height hidden history host identifier image implementation import include index information initialize input insert install instance integer interface
+    item key label language length level library limit list local location login manager message metadata method model module name namespace network node number object
+    operation option order output package page parameter parent password path pattern permission policy port prefix private process profile project property protocol
+    provider public query queue record reference region remote request resource response result return schema search secret security select server service session
+    setting signature source start state status storage stream string system table target task template test text time title token type update user value version view
 """.split()
+#: Parts of names such as listNextItems; the share of a string that they must cover for it to be a name.
+NAME_PART = re.compile(r"[A-Z]?[a-z]{3,}")
+NAME_SHARE = 0.7
 PRIMER = "".join(w + w.title() + "_" + w + "-" + w.upper() + " " for w in IDENTIFIERS).encode()
 
 
@@ -106,9 +114,38 @@ def marginal_bytes(candidate: str, before: str, after: str) -> int:
     return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
 
 
+def is_name(candidate: str) -> bool:
+    """Whether a string is made of words, as names in code are. Random letters of both cases hardly ever are."""
+    return sum(map(len, NAME_PART.findall(candidate))) >= NAME_SHARE * len(candidate)
+
+
+def may_be_random(candidate: str) -> bool:
+    """Whether a string mixes digits and letters, or letters of both cases, without being a name."""
+    kinds = (any(c.isdigit() for c in candidate), any(c.islower() for c in candidate), any(c.isupper() for c in candidate))
+    return sum(kinds) >= 2 and not is_name(candidate)
+
+
+class Taken:
+    """Parts of a text that known spans cover, found by bisection."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted((s.start, s.end) for s in spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        at = bisect_right(self.ends, start)
+        return at < len(self.starts) and self.starts[at] < end
+
+
 def novel_spans(text: str, known: list[Span]) -> list[Span]:
     """Strings near sensitive words that their surroundings do not explain, apart from the known spans."""
-    taken = sorted((s.start, s.end) for s in known)
+    taken = Taken(known)
     spans, done = [], 0
     for word in SENSITIVE.finditer(text):
         for m in CANDIDATE.finditer(text, max(done, word.start() - NEAR), min(len(text), word.end() + NEAR)):
@@ -118,10 +155,10 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
             while end < len(text) and CANDIDATE.match(text[end] * 16):
                 end += 1
             done = max(done, end)
-            if start < m.start() and spans and spans[-1].end > start or any(a < end and start < b for a, b in taken):
+            if start < m.start() and spans and spans[-1].end > start or taken.meets(start, end):
                 continue
             candidate = text[start:end]
-            if any(c.isdigit() for c in candidate) and any(c.isalpha() for c in candidate):
+            if may_be_random(candidate):
                 # copies that the edge of the surroundings would cut are read whole
                 reach = AROUND + len(candidate)
                 before = without_copies(text[max(0, start - reach) : start], candidate)[-AROUND:]
@@ -131,14 +168,14 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
     return spans + further_copies(text, spans, taken)
 
 
-def further_copies(text: str, spans: list[Span], taken: list[tuple[int, int]]) -> list[Span]:
+def further_copies(text: str, spans: list[Span], taken: Taken) -> list[Span]:
     """The same strings elsewhere in the text, alone or assigned to a name, where no sensitive word is near."""
     secrets = {text[s.start : s.end] for s in spans}
     known = {s.start for s in spans}
     copies = []
     for m in CANDIDATE.finditer(text) if secrets else ():
         start = m.start() if m[0] in secrets else m.end() - len(m[0].partition("=")[2])
-        if text[start : m.end()] in secrets and start not in known and not any(a < m.end() and start < b for a, b in taken):
+        if text[start : m.end()] in secrets and start not in known and not taken.meets(start, m.end()):
             copies.append(Span(NOVEL, start, m.end(), start))
     return copies
 
