@@ -215,5 +215,7 @@ def keep_known_languages(documents: DataFrame, least_score: float = 0.5) -> Data
     model = fit(documents)
     if not set(model.languages) - {UNDETERMINED}:
         return documents.filter(F.col("text").rlike(r"\p{L}"))
-    marked = documents.select(F.struct("*").alias("row"), predicted(model).alias("p"))
-    return marked.filter((F.col("p.lang_pred") != UNDETERMINED) & (F.col("p.score") >= least_score)).select("row.*")
+    # beside the row's own columns, so that each text is held once while Python reads it
+    mark = "_language" + "_" * max(map(len, documents.columns))
+    marked = documents.withColumn(mark, predicted(model))
+    return marked.filter((F.col(f"{mark}.lang_pred") != UNDETERMINED) & (F.col(f"{mark}.score") >= least_score)).drop(mark)
