@@ -27,8 +27,10 @@ from telecast.session import read_table
 LENGTHS = (512, 1024, 2048, 4096)
 PARTS_PER_SHARD = 4_096
 #: Characters of text whose new words are looked up at once, and words that a task remembers in between.
-CHARACTERS_AT_ONCE = 1 << 21
+CHARACTERS_AT_ONCE = 1 << 19
 REMEMBERED_WORDS = 200_000
+#: Texts that a Python worker gets at once.
+ROWS_AT_ONCE = 1_000
 
 
 class TokenCounter:
@@ -151,6 +153,7 @@ def pack_documents(documents: DataFrame, model: bytes, permitted: Sequence[int]
     parts = stored(
         cut.select("doc_id", "part", first.alias("first_token"), F.least(F.col("total") - first, F.lit(largest)).cast("int").alias("n_tokens"), F.monotonically_increasing_id().alias("part_id")),
         "token_parts",
+        ROWS_AT_ONCE,
     )
     shards = max(1, -(-parts.count() // PARTS_PER_SHARD))
     schema = "doc_id long, part int, first_token long, n_tokens int, sequence_id long, sequence_length int, offset int"
