@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telecast.llm.common import remainder_of_id, text_or_empty
+from telecast.llm.common import give_back_memory, remainder_of_id, text_or_empty
 from telecast.session import read_table
 
 UNDETERMINED = "und"
@@ -150,6 +150,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
             for text in batch.column(0):
                 seen[ngram_counts(text.as_py())[0]] += 1
                 rows += 1
+            give_back_memory()
         yield pa.RecordBatch.from_pydict({"place": pa.array(np.arange(PLACES + 1)), "documents": pa.array(np.append(seen, rows))})
 
     counted = labelled.select("text").mapInArrow(frequencies, "place long, documents long").groupBy("place").agg(F.sum("documents").alias("documents"))
@@ -192,7 +193,9 @@ def predicted(model: LanguageModel, text: str = "text") -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
+        found = pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
+        give_back_memory()
+        return found
 
     return predict(text_or_empty(text))
 

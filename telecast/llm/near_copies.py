@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telecast.llm.common import stored, text_or_empty
+from telecast.llm.common import give_back_memory, stored, text_or_empty
 from telecast.llm.components import connected
 from telecast.llm.shingles import blocks, distinct_shingles, mix, word_hashes
 from telecast.session import read_table
@@ -82,6 +82,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), bands[sizes > 0].ravel().view(np.int64))
             kept = [batch.column(c).slice(first, n) for c in ("row_id", "doc_id", "text_hash")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(text_ids(rows, words, n).view(np.int64)), lists], ["row_id", "doc_id", "text_hash", "text_id", "bands"])
+        give_back_memory()
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,6 +93,7 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.searchsorted(at, np.arange(last - first + 1))
             sets = [shingles[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(text_ids(rows, words, last - first).view(np.int64)), pa.array(sets, pa.binary())], ["text_id", "shingles"])
+        give_back_memory()
 
 
 def similarity(a: bytes, b: bytes) -> float:

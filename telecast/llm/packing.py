@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telecast.llm.common import stored, text_or_empty
+from telecast.llm.common import give_back_memory, stored, text_or_empty
 from telecast.llm.pieces import SPACE, read_model, vocabulary_path
 from telecast.session import read_table
 
@@ -146,6 +146,7 @@ def pack_documents(documents: DataFrame, model: bytes, permitted: Sequence[int]
         counter = TokenCounter(model)
         for texts in batches:
             yield pd.Series(list(counter.count_all(texts)), dtype="int64")
+            give_back_memory()
 
     counted = documents.select("doc_id", count_tokens(text_or_empty()).alias("total"))
     cut = counted.select("doc_id", "total", F.explode(F.sequence(F.lit(0), F.floor(F.greatest(F.col("total") - 1, F.lit(0)) / largest).cast("int"))).alias("part"))

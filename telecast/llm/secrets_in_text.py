@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telecast.llm.common import text_or_empty
+from telecast.llm.common import give_back_memory, text_or_empty
 from telecast.session import read_table
 
 ASSIGN, ACCESS, HEX, NOVEL = "assign", "access", "hex", "novel"
@@ -218,7 +218,9 @@ def without_secrets(documents: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def hidden(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: t if t is None else hide_secrets(t))
+        clean = texts.map(lambda t: t if t is None else hide_secrets(t))
+        give_back_memory()
+        return clean
 
     kind = {f.name: f.dataType for f in documents.schema}
     clean = documents.withColumn("text", hidden("text"))
