@@ -52,6 +52,8 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, read_model(vocabulary_path()))
 
 
+#: Documents that a Python worker gets at once.
+ROWS_AT_ONCE = 1_000
 STAGES = [("languages", known_languages), ("exact_copies", exact_copies), ("near_copies", near_copies), ("secrets", secrets), ("packing", packing)]
 
 
@@ -59,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder and return the packed sequences' parts."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline_{name}")
+        docs = stored(stage(spark, docs, sf_dir), f"pipeline_{name}", ROWS_AT_ONCE)
     return docs
