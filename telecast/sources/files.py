@@ -116,7 +116,9 @@ def scan_csv_layouts(spark: SparkSession, root: str, schema: StructType, most_co
     headers = rows.groupBy("_path").agg(F.min(F.struct("_mid", "_cells")).alias("_header"))
     too_wide = F.raise_error(F.concat(F.lit(f"over {most_columns} columns in "), F.col("_path"))).cast("int")
     places = [F.when(F.col("_header._cells")[most_columns].isNotNull(), too_wide).otherwise(F.array_position("_header._cells", f.name)).alias(f"_at_{i}") for i, f in enumerate(schema)]
-    placed = rows.join(headers.select("_path", F.col("_header._mid").alias("_first"), *places), "_path").filter("_mid > _first")
+    # one short row per file; Spark's own estimate takes the cells for the smaller side and gathers all of them in the driver
+    headers = F.broadcast(headers.select("_path", F.col("_header._mid").alias("_first"), *places))
+    placed = rows.join(headers, "_path").filter("_mid > _first")
 
     def cell(i: int) -> Column:
         value = F.try_element_at("_cells", F.nullif(F.col(f"_at_{i}"), F.lit(0)).cast("int"))

@@ -7,6 +7,7 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from telecast.plans import airings, viewing
@@ -80,3 +81,14 @@ def test_csv_files_of_mixed_layouts(spark, tmp_path):
     assert {tuple(r) for r in got} == {(5, 'a "b", c\nd', 1), (None, "", 2), (7, None, 3), (None, " é ", 4), (None, None, 5)}
     with pytest.raises(PySparkException, match="over 2 columns"):
         scan_csv_layouts(spark, str(tmp_path), SCHEMA, most_columns=2).collect()
+
+
+def test_only_headers_of_csv_files_are_gathered(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,title\n" + "".join(f"{i},t{i}\n" for i in range(60_000)))
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "12m")
+    try:
+        assert scan_csv_layouts(spark, str(tmp_path), SCHEMA).agg(F.count("title"), F.max("id"), F.max("n")).first() == (60_000, 59_999, None)
+    finally:
+        spark.conf.set(limit, before)
