@@ -1,7 +1,7 @@
 """Streaming jobs over viewing events arriving as Parquet files, in arrival order.
 
-``dedup_events`` is the first hop: Spark's state store remembers each event id
-that was written. The first micro-batch with an id writes its earliest copy;
+``dedup_events`` is the first hop: Spark's state store remembers the first copy
+of each event and the micro-batch it came in. That micro-batch writes it;
 all later copies are dropped, whatever day they bear and however late they
 come. A restart goes on from the state that the last finished batch left.
 
@@ -12,12 +12,8 @@ after every micro-batch as a new snapshot.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import TimerValues
 from pyspark.sql.types import (
     DateType,
     IntegerType,
@@ -51,32 +47,23 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class FirstCopy(StatefulProcessor):
-    """Lets one row of each event pass: the earliest copy of the first micro-batch that has the event."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.written = handle.getValueState("written", "written boolean")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timer_values: TimerValues) -> Iterator[Row]:
-        # the same order as in first_received: by arrival, then column by column, nulls first
-        first = min(rows, key=lambda r: [(v is not None, v) for v in (r["received_ts"], *(r[c] for c in EVENT_COLUMNS))])
-        if not self.written.exists():
-            self.written.update((True,))
-            yield Row(**{c: first[c] for c in EVENT_COLUMNS})
-
-
 def dedup_events(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Append each event once, as first received, to ``sink``; resumable from ``checkpoint``."""
-    events = file_stream(spark, landing, EVENT_SCHEMA, files_per_batch).select(*EVENT_COLUMNS)
-    once = events.groupBy("event_id").transformWithState(FirstCopy(), EVENT_SCHEMA, outputMode="Append", timeMode="None")
+    # the time of a micro-batch is one for all its rows, and stays the same if the batch is run again
+    events = file_stream(spark, landing, EVENT_SCHEMA, files_per_batch).withColumn("_batch_at", F.current_timestamp())
+    # the same order as in first_received: by arrival, then column by column, nulls first
+    copy = F.struct("_batch_at", F.col("received_ts").alias("_received"), *EVENT_COLUMNS)
+    seen = events.groupBy("event_id").agg(F.min(copy).alias("first"), F.max("_batch_at").alias("_last_at"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.withColumn("event_day", F.to_date("event_ts")), sink, batch_id, partition_by=["event_day"])
+        # the stream gives every event of the micro-batch; those that an earlier one had are written already
+        new = batch.filter(F.col("first._batch_at") == F.col("_last_at")).select(*[F.col(f"first.{c}").alias(c) for c in EVENT_COLUMNS])
+        commit_batch(new.withColumn("event_day", F.to_date("event_ts")), sink, batch_id, partition_by=["event_day"])
 
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ROCKSDB)
     try:
-        run_until_caught_up(once, checkpoint, on_batch)
+        run_until_caught_up(seen, checkpoint, on_batch, output_mode="update")
     finally:
         spark.conf.set(STATE_STORE, before)
 
