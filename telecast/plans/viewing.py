@@ -150,23 +150,29 @@ def approx_heavy_programs(spark: SparkSession, data_dir: str, fraction: float =
 
 #: Viewers that one program's summary keeps, as a power of two: 256 kB at most.
 AUDIENCE_BITS = 15
+#: Tasks that compare the summaries of leading programs.
+PAIR_TASKS = 32
 
 
 def program_audiences(views: DataFrame) -> DataFrame:
     """(prog_code, views, audience): a sketch of bounded size of each program's known viewers."""
-    return _known(views).groupBy("prog_code").agg(F.count(F.lit(1)).alias("views"), F.theta_sketch_agg("viewer_id", AUDIENCE_BITS).alias("audience"))
+    # each viewer of a program enters its sketch once
+    viewers = _known(views).groupBy("prog_code", "viewer_id").agg(F.count(F.lit(1)).alias("n"))
+    return viewers.groupBy("prog_code").agg(F.sum("n").alias("views"), F.theta_sketch_agg("viewer_id", AUDIENCE_BITS).alias("audience"))
 
 
 def program_shared_audience(spark: SparkSession, data_dir: str, leading: int = 100) -> DataFrame:
     """How many known viewers any two of the most-viewed programs share, estimated from stored summaries alone."""
     path = write_parquet(program_audiences(view_events(spark, data_dir)), work_path(spark, "program_audiences"))
     top = spark.read.parquet(path).orderBy(F.desc("views"), F.desc("prog_code")).limit(leading)
-    # at most `leading` rows, so numbering them in one task is safe
-    numbered = top.select("prog_code", "audience", F.row_number().over(Window.orderBy("prog_code")).alias("n"))
-    first = numbered.select(F.col("prog_code").alias("program_a"), F.col("audience").alias("a"), F.explode(F.sequence(F.col("n"), F.lit(leading))).alias("other"), F.col("n").alias("own")).filter("other > own")
-    second = numbered.select(F.col("prog_code").alias("program_b"), F.col("audience").alias("b"), F.col("n").alias("other"))
+    top = stored(top.select("prog_code", "audience"), "leading_audiences")
+    codes = top.select("prog_code")
+    pairs = codes.toDF("program_a").join(codes.toDF("program_b"), F.col("program_a") < F.col("program_b"))
+    # only codes are dealt out to many tasks; each has the at most `leading` summaries once, not once a pair
+    pairs = pairs.repartition(PAIR_TASKS, "program_a", "program_b")
+    pairs = pairs.join(F.broadcast(top.toDF("program_a", "a")), "program_a").join(F.broadcast(top.toDF("program_b", "b")), "program_b")
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return first.join(second, "other").select("program_a", "program_b", F.coalesce(shared, F.lit(0)).cast("long").alias("shared_est"))
+    return pairs.select("program_a", "program_b", F.coalesce(shared, F.lit(0)).cast("long").alias("shared_est"))
 
 
 REACH_PICKS = StructType([StructField("pick", IntegerType()), StructField("prog_code", StringType()), StructField("added", LongType()), StructField("reached", LongType())])

@@ -66,3 +66,11 @@ def test_shared_audience_beyond_what_a_summary_keeps(spark, tmp_path):
     for (a, b), shared in got.items():
         want = 0 if b == "Q" else 60_000 - 2_000 * (int(b[1]) - int(a[1]))
         assert abs(shared - want) <= 0.03 * 60_000 * (want > 0)
+
+
+def test_pairs_of_programs_are_compared_by_many_tasks(spark, tmp_path):
+    views = spark.range(3_000).select(F.col("id").alias("viewer_id"), F.concat(F.lit("P"), F.col("id") % 30).alias("prog_code"))
+    views.write.parquet(str(tmp_path / "view_events.parquet"))
+    pairs = viewing.program_shared_audience(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    assert pairs.agg(F.count("*"), F.max("shared_est")).first() == (435, 0)
+    assert pairs.select("task").distinct().count() > 8
