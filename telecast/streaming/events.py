@@ -1,9 +1,10 @@
 """Streaming jobs over viewing events arriving as Parquet files, in arrival order.
 
-``dedup_events`` is the first hop: Spark's state store remembers the first copy
-of each event and the micro-batch it came in. That micro-batch writes it;
-all later copies are dropped, whatever day they bear and however late they
-come. A restart goes on from the state that the last finished batch left.
+``dedup_events`` is the first hop: a micro-batch writes the first copy of each
+event that no earlier one has written. All later copies are dropped, whatever
+day they bear and however late they come. Only the ids of the written events
+are read for that, one column of the output table, so there is no state beside
+it to keep, and a restart goes on from what was written.
 
 The counting jobs are the second hop: they stream the de-duplicated output
 and keep their counts in Spark's state store, writing the complete counts
@@ -25,6 +26,7 @@ from pyspark.sql.types import (
 )
 
 from telecast.functions.timeofday import in_closed
+from telecast.operators.aggregates import first_received
 from telecast.operators.filters import EVENING
 from telecast.streaming.common import commit_batch, file_stream, latest_snapshot, read_committed, run_until_caught_up
 
@@ -43,29 +45,17 @@ EVENT_COLUMNS = EVENT_SCHEMA.fieldNames()
 DEDUPED_SCHEMA = StructType(EVENT_SCHEMA.fields + [StructField("batch_id", IntegerType()), StructField("event_day", DateType())])
 
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def dedup_events(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Append each event once, as first received, to ``sink``; resumable from ``checkpoint``."""
-    # the time of a micro-batch is one for all its rows, and stays the same if the batch is run again
-    events = file_stream(spark, landing, EVENT_SCHEMA, files_per_batch).withColumn("_batch_at", F.current_timestamp())
-    # the same order as in first_received: by arrival, then column by column, nulls first
-    copy = F.struct("_batch_at", F.col("received_ts").alias("_received"), *EVENT_COLUMNS)
-    seen = events.groupBy("event_id").agg(F.min(copy).alias("first"), F.max("_batch_at").alias("_last_at"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # the stream gives every event of the micro-batch; those that an earlier one had are written already
-        new = batch.filter(F.col("first._batch_at") == F.col("_last_at")).select(*[F.col(f"first.{c}").alias(c) for c in EVENT_COLUMNS])
+        first = first_received(batch.select(*EVENT_COLUMNS), "event_id", "received_ts")
+        # a micro-batch that is run again must not find its own rows
+        written = read_committed(batch.sparkSession, sink, EVENT_SCHEMA, before=batch_id).select(F.col("event_id").alias("_written"))
+        new = first.join(written, F.col("event_id").eqNullSafe(F.col("_written")), "left_anti")
         commit_batch(new.withColumn("event_day", F.to_date("event_ts")), sink, batch_id, partition_by=["event_day"])
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        run_until_caught_up(seen, checkpoint, on_batch, output_mode="update")
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    run_until_caught_up(file_stream(spark, landing, EVENT_SCHEMA, files_per_batch), checkpoint, on_batch)
 
 
 def deduped_events(spark: SparkSession, sink: str) -> DataFrame:
