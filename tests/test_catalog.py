@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import catalog_oracle as oracle
-from telecast.operators.nested import flatten_structs, max_nesting_depth, nesting_depth, with_validity
+from telecast.operators.nested import flatten_structs, max_nesting_depth, nesting_depth, with_refusal, with_validity
 from telecast.plans import catalog
 
 from support import dataset
@@ -216,3 +216,11 @@ def test_typed_and_schemaless_flattening_agree(spark):
     leaves = catalog.explode_leaves(with_validity(docs)).collect()
     assert {(r.doc_id, r.path, r.text) for r in leaves} == got_typed
     assert isinstance(typed.schema["rec"].dataType, StructType)
+
+
+def test_refusal_needs_no_leaves(spark):
+    # made-up documents
+    docs = ['{"a": 1}', '{"a": 1, "a": 2}', "[1]", '{"a": 1} 2', '{"a": {"b": 1}, "a.b": 2}']
+    refused = with_refusal(spark.createDataFrame(list(enumerate(docs)), "doc_id int, doc string"), "why").orderBy("doc_id")
+    assert [r.why for r in refused.collect()] == [None, "duplicate_key", "not_object", "invalid", None]
+    assert "_leaves" not in refused.columns
