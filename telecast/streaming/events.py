@@ -13,7 +13,7 @@ after every micro-batch as a new snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -26,7 +26,6 @@ from pyspark.sql.types import (
 )
 
 from telecast.functions.timeofday import in_closed
-from telecast.operators.aggregates import first_received
 from telecast.operators.filters import EVENING
 from telecast.streaming.common import commit_batch, file_stream, latest_snapshot, read_committed, run_until_caught_up
 
@@ -42,18 +41,31 @@ EVENT_SCHEMA = StructType(
     ]
 )
 EVENT_COLUMNS = EVENT_SCHEMA.fieldNames()
-DEDUPED_SCHEMA = StructType(EVENT_SCHEMA.fields + [StructField("batch_id", IntegerType()), StructField("event_day", DateType())])
+DEDUPED_SCHEMA = StructType(EVENT_SCHEMA.fields + [StructField("batch_id", IntegerType())])
+
+
+def new_events(events: DataFrame, written: DataFrame) -> DataFrame:
+    """The first received copy of each event that is not among the written ones.
+
+    Copies received at the same time resolve to the smallest row, nulls first.
+    Events are dealt out and sorted by id once, both for choosing the copy and
+    for the look-up. A null id counts as an id, so it is told apart by a flag.
+    """
+    key = [F.coalesce("event_id", F.lit(0)).alias("_id"), F.col("event_id").isNull().alias("_none")]
+    order = ["received_ts", *[c for c in events.columns if c != "received_ts"]]
+    copies = events.select("*", *key).repartition("_id", "_none")
+    nth = F.row_number().over(Window.partitionBy("_id", "_none").orderBy(*order))
+    first = copies.withColumn("_nth", nth).filter(F.col("_nth") == 1)
+    return first.join(written.select(*key), ["_id", "_none"], "left_anti").select(*events.columns)
 
 
 def dedup_events(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Append each event once, as first received, to ``sink``; resumable from ``checkpoint``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        first = first_received(batch.select(*EVENT_COLUMNS), "event_id", "received_ts")
         # a micro-batch that is run again must not find its own rows
-        written = read_committed(batch.sparkSession, sink, EVENT_SCHEMA, before=batch_id).select(F.col("event_id").alias("_written"))
-        new = first.join(written, F.col("event_id").eqNullSafe(F.col("_written")), "left_anti")
-        commit_batch(new.withColumn("event_day", F.to_date("event_ts")), sink, batch_id, partition_by=["event_day"])
+        written = read_committed(batch.sparkSession, sink, EVENT_SCHEMA, before=batch_id)
+        commit_batch(new_events(batch.select(*EVENT_COLUMNS), written), sink, batch_id)
 
     run_until_caught_up(file_stream(spark, landing, EVENT_SCHEMA, files_per_batch), checkpoint, on_batch)
 
