@@ -145,7 +145,7 @@ class AttentionModel:
             yield before[places], valid, stream[places[:, CONTEXT:]], valid[:, CONTEXT:], places[:, CONTEXT:]
 
     def train(self, stream: np.ndarray, sizes: np.ndarray, steps: int = 900, batch: int = 64, rate: float = 0.01, seed: int = 5, span: tuple[float, float] = (0.0, 1.0)) -> float:
-        """Adam over random windows. Returns the mean loss of the last tenth of the steps.
+        """Adam over all windows in random order, again and again. Returns the mean loss of the last tenth of the steps.
 
         `span` says which part of the whole training this is; the rate falls from its start to its end.
         """
@@ -155,7 +155,11 @@ class AttentionModel:
         first = {k: np.zeros_like(v) for k, v in self.parts.items()}
         second = {k: np.zeros_like(v) for k, v in self.parts.items()}
         losses = []
-        for step, (inputs, valid, targets, counted, _) in enumerate(self._batches(stream, sizes, lambda n: draw.integers(0, n, steps * batch), batch), 1):
+
+        def order(n: int) -> np.ndarray:
+            return np.concatenate([draw.permutation(n) for _ in range(-(-steps * batch // n))])[: steps * batch]
+
+        for step, (inputs, valid, targets, counted, _) in enumerate(self._batches(stream, sizes, order, batch), 1):
             loss, slopes = self.gradients(inputs, valid, targets, counted)
             losses.append(loss)
             pace = rate * min(1.0, step / 50) * (1 - 0.95 * (span[0] + (span[1] - span[0]) * step / steps))

@@ -6,10 +6,9 @@ block asks for the counts of its own distinct words, and gets them in one join.
 The model gives each word the mean of two probabilities: that of its pieces
 under self-attention, and the word's share of the corpus.
 
-Self-attention learns from excerpts of the whole corpus, spread evenly, whose
-amount grows with it. They are dealt out in parts. In each round many tasks go
-on from the same weights, each with a part of its own, and their mean opens the
-next round.
+Self-attention learns from every word of every document to learn from. The
+texts are dealt out in parts. In each round many tasks go on from the same
+weights, each with a part of its own, and their mean opens the next round.
 """
 
 from __future__ import annotations
@@ -30,13 +29,9 @@ from telecast.llm.pieces import read_model, vocabulary_path
 from telecast.llm.shingles import blocks, word_hashes, word_spans
 from telecast.session import read_table
 
-#: Characters in one excerpt to learn from.
-EXCERPT = 256
-#: Share of all text that excerpts cover, on top of an amount in bytes that any corpus needs.
-LEARNED_SHARE, LEARNED_BYTES = 1 / 64, 4 << 20
-#: A character after the end of each text, by which excerpts that reach the end are known.
-AFTER_END = "\0"
-#: Rounds of training, and bytes of excerpts that one task learns from in a round.
+#: Pieces of a long text that are dealt out together.
+RUN = 1 << 16
+#: Rounds of training, and bytes of pieces that one task learns from in a round.
 ROUNDS, PART_BYTES = 4, 2 << 20
 #: Windows in one step, and the least steps of a task: with little text it reads windows again.
 WINDOWS, LEAST_STEPS = 64, 225
@@ -63,9 +58,9 @@ class PieceModel:
         self.extra = np.where(self.symbol == OTHER, np.log(np.maximum(rest, 1) / rest.sum()), 0.0)
         self.attention = AttentionModel(SYMBOLS)
 
-    def learn(self, excerpts: list[np.ndarray], nth: int, rounds: int) -> np.ndarray:
-        """All weights in one row after round `nth` over excerpts of piece ids, where -1 ends a text."""
-        streams = [np.where(e < 0, END, self.symbol[e]).astype(np.int64) for e in excerpts]
+    def learn(self, runs: list[np.ndarray], nth: int, rounds: int) -> np.ndarray:
+        """All weights in one row after round `nth` over runs of piece ids, where -1 ends a text."""
+        streams = [np.where(r < 0, END, self.symbol[r]).astype(np.int64) for r in runs]
         sizes = np.array([len(s) for s in streams], np.int64)
         steps = max(LEAST_STEPS, -(-int((-(-sizes // SCORED)).sum()) // WINDOWS))
         self.attention.train(np.concatenate(streams), sizes, steps, WINDOWS, seed=nth, span=(nth / rounds, (nth + 1) / rounds))
@@ -74,22 +69,12 @@ class PieceModel:
     def word_chances(self, raw: bytes, spans: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray], n_texts: int) -> np.ndarray:
         """Natural logarithm of the probability of each word, and of the end after the words of each text.
 
-        `spans` are the words of the texts in `raw`. Each distinct word is cut into pieces once.
+        `spans` are the words of the texts in `raw`.
         """
-        rows, starts, ends, hashes = spans
-        _, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        ids, lengths = pieces_of([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())], self.vocabulary)
-        # after the distinct words comes the end of a text, which every text has once
-        symbols, lengths = np.append(self.symbol[ids], END).astype(np.int64), np.append(lengths, 1)
-        at = np.cumsum(lengths) - lengths
-        extra = np.add.reduceat(np.append(self.extra[ids], 0.0), at)
-        order = np.insert(inverse, np.searchsorted(rows, np.arange(n_texts), side="right"), len(first))
-        sizes = lengths[order]
-        begins = np.cumsum(sizes) - sizes
-        stream = symbols[np.repeat(at[order] - begins, sizes) + np.arange(sizes.sum())]
-        per_text = np.bincount(rows, minlength=n_texts) + 1
-        text_sizes = np.add.reduceat(sizes, np.cumsum(per_text) - per_text)
-        return np.add.reduceat(self.attention.log_chances(stream, text_sizes), begins) + extra[order]
+        ids, begins, text_sizes = pieces_in_texts(raw, spans, n_texts, self.vocabulary)
+        stream = np.where(ids < 0, END, self.symbol[ids]).astype(np.int64)
+        extra = np.where(ids < 0, 0.0, self.extra[ids])
+        return np.add.reduceat(self.attention.log_chances(stream, text_sizes) + extra, begins)
 
 
 @lru_cache(maxsize=1)
@@ -105,32 +90,48 @@ def pieces_of(words: list[bytes], vocabulary: bytes) -> tuple[np.ndarray, np.nda
     return np.fromiter(chain.from_iterable(found), np.int64, lengths.sum()), lengths
 
 
-def excerpts(texts: DataFrame, n_bytes: int, vocabulary: bytes) -> DataFrame:
-    """Piece ids (`pieces`, 32-bit numbers) of different excerpts, spread evenly over all rows of `text`.
+def pieces_in_texts(raw: bytes, spans: tuple[np.ndarray, ...], n_texts: int, vocabulary: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece ids of all texts, -1 after each text; where each word or end begins; how many ids each text has.
 
-    Words that an excerpt cuts are left out. After the last piece of a text comes -1.
+    Each distinct word is cut into pieces once.
+    """
+    rows, starts, ends, hashes = spans
+    _, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+    ids, lengths = pieces_of([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())], vocabulary)
+    # after the distinct words comes the end of a text, which every text has once
+    ids, lengths = np.append(ids, -1), np.append(lengths, 1)
+    at = np.cumsum(lengths) - lengths
+    order = np.insert(inverse, np.searchsorted(rows, np.arange(n_texts), side="right"), len(first))
+    sizes = lengths[order]
+    begins = np.cumsum(sizes) - sizes
+    stream = ids[np.repeat(at[order] - begins, sizes) + np.arange(sizes.sum())]
+    per_text = np.bincount(rows, minlength=n_texts) + 1
+    return stream, begins, np.add.reduceat(sizes, np.cumsum(per_text) - per_text)
+
+
+def learned_pieces(texts: DataFrame, vocabulary: bytes) -> DataFrame:
+    """Piece ids (`pieces`, 32-bit numbers) of every word of every text, with -1 after the last.
+
+    A text has one row, a long one several, numbered by `run`; `doc_id` is kept.
     """
-    share = min(1.0, LEARNED_SHARE + LEARNED_BYTES / max(1, n_bytes))
-    stride = round(EXCERPT / share)
-    begin = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(stride)).cast("int")
-    rest = F.concat("text", F.lit(AFTER_END)).substr(begin + 1, F.length("text") + 1)
-    cut = F.regexp_extract_all(rest, F.lit(f"(?s)(.{{1,{EXCERPT}}}).{{0,{stride - EXCERPT}}}"), F.lit(1))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for excerpt in batch.column("excerpt").to_pylist():
-                ended = excerpt.endswith(AFTER_END)
-                words = excerpt.rstrip(AFTER_END).encode().split()[1 : None if ended else -1]
-                found.append(np.append(pieces_of(words, vocabulary)[0], [-1] if ended else []).astype(np.int32).tobytes())
-            yield pa.RecordBatch.from_pydict({"pieces": pa.array([f for f in found if f], pa.binary())})
+            for start, end, data, offsets in blocks(batch.column("text"), SCORED_BYTES):
+                stream, _, sizes = pieces_in_texts(data.tobytes(), word_spans(data, offsets), end - start, vocabulary)
+                stream, runs = stream.astype(np.int32), -(-sizes // RUN)
+                nth = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+                begins = np.repeat(np.cumsum(sizes) - sizes, runs) + nth * RUN
+                found = [stream[a:b].tobytes() for a, b in zip(begins, np.append(begins[1:], len(stream)))]
+                ids = batch.column("doc_id").slice(start, end - start).take(pa.array(np.repeat(np.arange(end - start), runs)))
+                yield pa.RecordBatch.from_pydict({"doc_id": ids, "run": pa.array(nth), "pieces": pa.array(found, pa.binary())})
 
-    return texts.select(F.explode(cut).alias("excerpt")).distinct().mapInArrow(encode, "pieces binary")
+    return texts.select("doc_id", "text").mapInArrow(encode, "doc_id long, run long, pieces binary")
 
 
-def trained_model(texts: DataFrame, n_bytes: int, vocabulary: bytes, part_bytes: int = PART_BYTES, rounds: int = ROUNDS) -> PieceModel:
-    """Learn from excerpts of all rows of `text`, about `part_bytes` of them in one task."""
-    found = stored(excerpts(texts, n_bytes, vocabulary), "excerpts")
+def trained_model(texts: DataFrame, vocabulary: bytes, part_bytes: int = PART_BYTES, rounds: int = ROUNDS) -> PieceModel:
+    """Learn from all of every `text`, about `part_bytes` of their pieces in one task."""
+    found = stored(learned_pieces(texts, vocabulary), "pieces")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(processor(vocabulary).vocab_size(), np.int64)
@@ -146,7 +147,7 @@ def trained_model(texts: DataFrame, n_bytes: int, vocabulary: bytes, part_bytes:
 
     # a piece takes four bytes here, about as many as in its text
     n_parts = rounds * max(1, -(-(found.agg(F.sum(F.octet_length("pieces"))).first()[0] or 0) // (rounds * part_bytes)))
-    dealt = found.withColumn("part", F.pmod(F.xxhash64("pieces"), F.lit(n_parts)))
+    dealt = found.withColumn("part", F.pmod(F.xxhash64("doc_id", "run"), F.lit(n_parts)))
     for nth in range(rounds):
         sent = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -200,7 +201,7 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: bytes) -> Da
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_bytes = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
 
-    sent = documents.sparkSession.sparkContext.broadcast(trained_model(learned.select("text"), n_bytes, vocabulary))
+    sent = documents.sparkSession.sparkContext.broadcast(trained_model(learned, vocabulary))
 
     n_blocks = max(1, -(-n_bytes // BLOCK_BYTES), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
